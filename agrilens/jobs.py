@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agrilens.operators import aggregates as agg
+from agrilens.operators import display as dp
+from agrilens.operators import lookups as lk
+from agrilens.operators import rankings as rk
 from agrilens.operators import selection as sel
 from agrilens.session import read_table
 
 # Search text used by the search box job when none is given.
 DEFAULT_SEARCH = "an"
+# Crops compared when none are named: the pair of the assistant's example question.
+COMPARE_A, COMPARE_B = "rice", "cotton"
 
 
 def _crops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +100,112 @@ def districts_for_states_job(spark, data_dir, states=None):
 
 def search_dimensions_job(spark, data_dir, q=DEFAULT_SEARCH):
     return agg.search_dimensions(_crops(spark, data_dir), q)
+
+
+# Rankings -----------------------------------------------------------------
+
+def top_states_job(spark, data_dir, selection=None, k=10):
+    return rk.top_states(_crops(spark, data_dir), selection, k)
+
+
+def top_districts_job(spark, data_dir, selection=None, k=10):
+    return rk.top_districts(_crops(spark, data_dir), selection, k)
+
+
+def top_crop_per_state_job(spark, data_dir, selection=None):
+    return rk.top_crop_per_state(_crops(spark, data_dir), selection)
+
+
+def top_states_per_crop_job(spark, data_dir, k=3):
+    return rk.top_states_per_crop(_crops(spark, data_dir), k)
+
+
+def top_districts_per_crop_job(spark, data_dir, k=3):
+    return rk.top_districts_per_crop(_crops(spark, data_dir), k)
+
+
+def attach_best_locations_job(spark, data_dir):
+    return rk.best_locations(_crops(spark, data_dir))
+
+
+def overall_leaders_job(spark, data_dir):
+    return rk.overall_leaders(_crops(spark, data_dir))
+
+
+def state_crop_grid_job(spark, data_dir, selection=None, k=12):
+    return rk.state_crop_grid(_crops(spark, data_dir), selection, k)
+
+
+def yield_heatmap_job(spark, data_dir, selection=None, k=12):
+    return rk.yield_heatmap(_crops(spark, data_dir), selection, k)
+
+
+def state_yield_index_job(spark, data_dir, selection=None):
+    return rk.state_yield_index(_crops(spark, data_dir), selection)
+
+
+# Map, radar and comparison lookups -----------------------------------------
+
+def state_summary_job(spark, data_dir, selection=None):
+    return lk.state_summary(_crops(spark, data_dir), selection)
+
+
+def nutrient_profile_job(spark, data_dir, selection=None, by_crop=False):
+    return lk.nutrient_profile(_crops(spark, data_dir), selection, by_crop)
+
+
+def read_region_names_job(spark, data_dir):
+    return lk.region_features(read_table(spark, data_dir, "region_maps"))
+
+
+def region_coverage_job(spark, data_dir, selection=None, map_id=1, aliases=None):
+    return lk.region_coverage(read_table(spark, data_dir, "region_maps"), _crops(spark, data_dir),
+                              selection, map_id, aliases)
+
+
+def state_map_panel_job(spark, data_dir, selection=None, map_id=1, aliases=None):
+    return lk.state_map_panel(read_table(spark, data_dir, "region_maps"), _crops(spark, data_dir),
+                              selection, map_id, aliases)
+
+
+def compare_trends_job(spark, data_dir, a=COMPARE_A, b=COMPARE_B):
+    return lk.compare_trends(_crops(spark, data_dir), a, b)
+
+
+def compare_crops_job(spark, data_dir, a=COMPARE_A, b=COMPARE_B):
+    return lk.compare_crops(_crops(spark, data_dir), a, b)
+
+
+# Display transforms --------------------------------------------------------
+
+def display_labels_job(spark, data_dir):
+    return dp.display_labels(_crops(spark, data_dir))
+
+
+def round_measure_job(spark, data_dir):
+    return dp.round_measure(_crops(spark, data_dir))
+
+
+def minmax_scale_job(spark, data_dir, flat=0.0):
+    return dp.scale_column(_crops(spark, data_dir), "rainfall_mm", flat)
+
+
+def finite_or_null_job(spark, data_dir):
+    survey = read_table(spark, data_dir, "field_survey")
+    return dp.finite_columns(survey, "survey_id", ["plot_area_ha", "ec_ds_m", "moisture_pct"])
+
+
+def ph_band_job(spark, data_dir):
+    return dp.state_ph_bands(_crops(spark, data_dir))
+
+
+def compact_number_job(spark, data_dir):
+    return dp.state_area_compact(_crops(spark, data_dir))
+
+
+def convert_units_job(spark, data_dir):
+    return dp.convert_units(_crops(spark, data_dir))
+
+
+def scatter_sample_job(spark, data_dir, selection=None, x="rainfall_mm", n=400, seed=42):
+    return dp.scatter_sample(_crops(spark, data_dir), selection, x, n, seed)
