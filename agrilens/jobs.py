@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from agrilens.operators import aggregates as agg
 from agrilens.operators import display as dp
 from agrilens.operators import lookups as lk
+from agrilens.operators import profiling as pf
 from agrilens.operators import rankings as rk
 from agrilens.operators import selection as sel
 from agrilens.session import read_table
@@ -209,3 +210,57 @@ def convert_units_job(spark, data_dir):
 
 def scatter_sample_job(spark, data_dir, selection=None, x="rainfall_mm", n=400, seed=42):
     return dp.scatter_sample(_crops(spark, data_dir), selection, x, n, seed)
+
+
+# Profiling of an uploaded table ----------------------------------------------
+
+def _survey(spark, data_dir):
+    return read_table(spark, data_dir, "field_survey")
+
+
+def drop_empty_columns_job(spark, data_dir):
+    return pf.drop_empty_columns(_survey(spark, data_dir))
+
+
+def column_profile_job(spark, data_dir):
+    return pf.column_profile(_survey(spark, data_dir))
+
+
+def table_summary_job(spark, data_dir):
+    return pf.table_summary(_survey(spark, data_dir))
+
+
+def numeric_profile_job(spark, data_dir):
+    return pf.numeric_profile(_survey(spark, data_dir))
+
+
+def approx_numeric_profile_job(spark, data_dir):
+    return pf.approx_numeric_profile(_survey(spark, data_dir))
+
+
+def approx_column_profile_job(spark, data_dir):
+    return pf.approx_column_profile(_survey(spark, data_dir))
+
+
+def datetime_profile_job(spark, data_dir):
+    return pf.datetime_profile(_survey(spark, data_dir))
+
+
+def top_values_job(spark, data_dir, k=5):
+    return pf.top_values(_survey(spark, data_dir), k)
+
+
+def category_counts_job(spark, data_dir):
+    return pf.category_counts(_survey(spark, data_dir))
+
+
+def histograms_job(spark, data_dir):
+    return pf.histograms(_survey(spark, data_dir))
+
+
+def correlation_matrix_job(spark, data_dir):
+    return pf.correlation_matrix(_survey(spark, data_dir))
+
+
+def preview_rows_job(spark, data_dir, n=15):
+    return pf.preview_rows(_survey(spark, data_dir), "survey_id", n)
