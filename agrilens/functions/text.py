@@ -9,9 +9,10 @@ from agrilens.functions.numeric import round_half_away
 
 # Characters stripped as white space at both ends of a text: the Unicode
 # White_Space set plus the four ASCII separators that Python also strips.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -21,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove Unicode white space at both ends; inner spacing is kept."""
-    return F.regexp_replace(_col(c), rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def capitalize_first(c: Column | str) -> Column:

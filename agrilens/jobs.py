@@ -16,7 +16,10 @@ from agrilens.operators import lookups as lk
 from agrilens.operators import profiling as pf
 from agrilens.operators import rankings as rk
 from agrilens.operators import selection as sel
-from agrilens.session import read_table
+from agrilens.schema import CLEAN_COLUMNS
+from agrilens.session import new_work_path, read_table, table_path
+from agrilens.sources import crop_csv as csv
+from agrilens.sources import weather as wx
 
 # Search text used by the search box job when none is given.
 DEFAULT_SEARCH = "an"
@@ -264,3 +267,32 @@ def correlation_matrix_job(spark, data_dir):
 
 def preview_rows_job(spark, data_dir, n=15):
     return pf.preview_rows(_survey(spark, data_dir), "survey_id", n)
+
+
+# Loading the raw crop drop -----------------------------------------------------
+
+def _raw_drop(spark, data_dir):
+    return read_table(spark, data_dir, "crop_csv")
+
+
+def load_crop_csv_job(spark, data_dir, table_dir=None):
+    """Clean the raw drop into a stored table (a fresh folder under the shared
+    folder unless ``table_dir`` is given) and return the stored rows."""
+    path = table_dir or new_work_path(spark, "crop_data")
+    csv.load_crop_csv(_raw_drop(spark, data_dir), path)
+    return csv.read_crop_table(spark, path).select(*CLEAN_COLUMNS)
+
+
+def cleaning_audit_job(spark, data_dir):
+    return csv.cleaning_audit(_raw_drop(spark, data_dir))
+
+
+def bootstrap_crop_table_job(spark, data_dir):
+    return csv.bootstrap_crop_table(spark, table_path(data_dir, "crop_data"),
+                                    lambda: _raw_drop(spark, data_dir))
+
+
+# Weather ---------------------------------------------------------------------
+
+def decode_weather_job(spark, data_dir):
+    return wx.decode_weather(read_table(spark, data_dir, "weather_readings"))
