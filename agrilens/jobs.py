@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from agrilens.operators import aggregates as agg
 from agrilens.operators import display as dp
 from agrilens.operators import lookups as lk
+from agrilens.operators import messages as msg
 from agrilens.operators import profiling as pf
 from agrilens.operators import rankings as rk
 from agrilens.operators import selection as sel
@@ -296,3 +297,53 @@ def bootstrap_crop_table_job(spark, data_dir):
 
 def decode_weather_job(spark, data_dir):
     return wx.decode_weather(read_table(spark, data_dir, "weather_readings"))
+
+
+# Assistant messages --------------------------------------------------------------
+
+def _messages(spark, data_dir):
+    return read_table(spark, data_dir, "chat_messages")
+
+
+def _tagged(spark, data_dir):
+    return msg.tag_messages(_messages(spark, data_dir), _crops(spark, data_dir))
+
+
+def validate_messages_job(spark, data_dir):
+    return msg.validate_messages(_messages(spark, data_dir))
+
+
+def extract_entities_job(spark, data_dir):
+    validated = msg.validate_messages(_messages(spark, data_dir))
+    return msg.extract_entities(validated, _crops(spark, data_dir)).select("message_id", "crops", "states")
+
+
+def classify_intent_job(spark, data_dir):
+    return _tagged(spark, data_dir).select("message_id", "intent", "crops", "states")
+
+
+def answer_best_crop_job(spark, data_dir):
+    return msg.answer_best_crop(_tagged(spark, data_dir), _crops(spark, data_dir))
+
+
+def answer_compare_job(spark, data_dir):
+    return msg.answer_compare(_tagged(spark, data_dir), _crops(spark, data_dir))
+
+
+def answer_top_states_job(spark, data_dir):
+    return msg.answer_top_states(_tagged(spark, data_dir), _crops(spark, data_dir))
+
+
+def answer_yield_stats_job(spark, data_dir):
+    return msg.answer_yield_stats(_tagged(spark, data_dir), _crops(spark, data_dir))
+
+
+def answer_show_data_job(spark, data_dir):
+    return msg.answer_show_data(_tagged(spark, data_dir))
+
+
+def answer_messages_job(spark, data_dir, table_dir=None):
+    """Answer the whole message log and store the answers as a table; returns the stored rows."""
+    path = table_dir or new_work_path(spark, "answers")
+    msg.answer_messages(_messages(spark, data_dir), _crops(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
