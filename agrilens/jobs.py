@@ -8,7 +8,11 @@ selection, which covers the whole table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agrilens.operators import aggregates as agg
 from agrilens.operators import display as dp
@@ -16,9 +20,10 @@ from agrilens.operators import lookups as lk
 from agrilens.operators import messages as msg
 from agrilens.operators import profiling as pf
 from agrilens.operators import rankings as rk
+from agrilens.operators import recommend as rc
 from agrilens.operators import selection as sel
 from agrilens.schema import CLEAN_COLUMNS
-from agrilens.session import new_work_path, read_table, table_path
+from agrilens.session import new_work_path, read_table, shared_dir, table_path
 from agrilens.sources import crop_csv as csv
 from agrilens.sources import weather as wx
 
@@ -347,3 +352,87 @@ def answer_messages_job(spark, data_dir, table_dir=None):
     path = table_dir or new_work_path(spark, "answers")
     msg.answer_messages(_messages(spark, data_dir), _crops(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Crop recommendation ---------------------------------------------------------------
+
+def _bundle_dir(spark, data_dir):
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "agrilens-models", key)
+
+
+def _bundle(spark, data_dir):
+    """The saved bundle for these tables, trained and saved first if there is none yet."""
+    path = _bundle_dir(spark, data_dir)
+    try:
+        return rc.load_bundle(spark, path)
+    except rc.ModelBundleMissing:
+        bundle = rc.train_crop_models(_crops(spark, data_dir))
+        rc.save_bundle(bundle, path)
+        return rc.load_bundle(spark, path)
+
+
+def _requests(spark, data_dir):
+    return read_table(spark, data_dir, "recommendation_requests")
+
+
+def encode_labels_job(spark, data_dir):
+    return rc.encode_labels(_crops(spark, data_dir))
+
+
+def split_train_test_job(spark, data_dir):
+    rows = _crops(spark, data_dir).where("crop IS NOT NULL").select("id", "crop")
+    return rc.split_train_test(rows, "id", "crop").select("id", "crop", "split")
+
+
+def class_weights_job(spark, data_dir):
+    return rc.class_weights(_crops(spark, data_dir))
+
+
+def crop_profiles_job(spark, data_dir):
+    return rc.crop_profiles(_crops(spark, data_dir))
+
+
+def train_crop_models_job(spark, data_dir, bundle_dir=None):
+    """Train both models, save the bundle, and return the training summary row."""
+    bundle = rc.train_crop_models(_crops(spark, data_dir))
+    rc.save_bundle(bundle, bundle_dir or _bundle_dir(spark, data_dir))
+    return rc.training_summary(bundle)
+
+
+def evaluate_models_job(spark, data_dir):
+    bundle = _bundle(spark, data_dir)
+    m = bundle.metrics
+    return spark.createDataFrame(
+        [(float(m["accuracy"]), float(m["yield_mae"]), int(m["n_test_classifier"]), int(m["n_test_regressor"]))],
+        "accuracy double, yield_mae double, n_test_classifier bigint, n_test_regressor bigint")
+
+
+def validate_inputs_job(spark, data_dir):
+    return rc.validate_inputs(_requests(spark, data_dir))
+
+
+def predict_crop_job(spark, data_dir):
+    valid = rc.validate_inputs(_requests(spark, data_dir)).where("valid")
+    return rc.predict_crop(_bundle(spark, data_dir), valid)
+
+
+def predict_yield_job(spark, data_dir):
+    bundle = _bundle(spark, data_dir)
+    valid = rc.validate_inputs(_requests(spark, data_dir)).where("valid")
+    return rc.predict_yield(bundle, rc.predict_crop(bundle, valid), valid)
+
+
+def explain_recommendation_job(spark, data_dir, crop="rice"):
+    valid = rc.validate_inputs(_requests(spark, data_dir)).where("valid")
+    with_crop = valid.withColumn("crop", F.lit(crop))
+    return rc.explain_recommendation(with_crop, rc.crop_profiles(_crops(spark, data_dir)))
+
+
+def batch_recommend_job(spark, data_dir, table_dir=None):
+    """Score every stored form with the saved models and store the scores; returns the stored rows."""
+    bundle = _bundle(spark, data_dir)
+    path = table_dir or new_work_path(spark, "recommendations")
+    rc.score_requests(bundle, _requests(spark, data_dir), _crops(spark, data_dir)) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
