@@ -22,6 +22,8 @@ from agrilens.operators import profiling as pf
 from agrilens.operators import rankings as rk
 from agrilens.operators import recommend as rc
 from agrilens.operators import selection as sel
+from agrilens.plans import dashboard as db
+from agrilens.plans import reports as rp
 from agrilens.schema import CLEAN_COLUMNS
 from agrilens.session import new_work_path, read_table, shared_dir, table_path
 from agrilens.sources import crop_csv as csv
@@ -436,3 +438,24 @@ def batch_recommend_job(spark, data_dir, table_dir=None):
     rc.score_requests(bundle, _requests(spark, data_dir), _crops(spark, data_dir)) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reports and the dashboard ---------------------------------------------------------
+
+def filtered_insights_job(spark, data_dir, selection=None):
+    return rp.filtered_insights(_crops(spark, data_dir), selection)
+
+
+def summary_report_job(spark, data_dir, selection=None):
+    return rp.summary_report(_crops(spark, data_dir), selection)
+
+
+def chart_series_json_job(spark, data_dir, selection=None, out_dir=None):
+    """The yearly series document; also written as a JSON text file."""
+    payload = rp.chart_series(_crops(spark, data_dir), selection)
+    rp.write_chart_series(payload, out_dir or new_work_path(spark, "yield_trend_json"))
+    return payload
+
+
+def dashboard_refresh_job(spark, data_dir, selection=None):
+    return db.dashboard_refresh(_crops(spark, data_dir), selection)
