@@ -28,6 +28,7 @@ from agrilens.schema import CLEAN_COLUMNS
 from agrilens.session import new_work_path, read_table, shared_dir, table_path
 from agrilens.sources import crop_csv as csv
 from agrilens.sources import weather as wx
+from agrilens.streaming import jobs as st
 
 # Search text used by the search box job when none is given.
 DEFAULT_SEARCH = "an"
@@ -459,3 +460,38 @@ def chart_series_json_job(spark, data_dir, selection=None, out_dir=None):
 
 def dashboard_refresh_job(spark, data_dir, selection=None):
     return db.dashboard_refresh(_crops(spark, data_dir), selection)
+
+
+# Streams ---------------------------------------------------------------------------
+
+def _stream_paths(spark, name):
+    base = new_work_path(spark, name)
+    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+
+
+def weather_stream_decode_job(spark, data_dir, sink=None, checkpoint=None):
+    source = st.as_stream_source(table_path(data_dir, "weather_readings"))
+    s, c = _stream_paths(spark, "weather-stream")
+    return st.weather_stream_decode(spark, source, st.table_schema(spark, source), sink or s, checkpoint or c)
+
+
+def crop_csv_stream_ingest_job(spark, data_dir, sink=None, checkpoint=None):
+    source = st.as_stream_source(table_path(data_dir, "crop_csv"))
+    schema = st.text_schema(st.table_schema(spark, source).fieldNames())
+    s, c = _stream_paths(spark, "crop-csv-stream")
+    return st.crop_csv_stream_ingest(spark, source, schema, sink or s, checkpoint or c)
+
+
+def message_stream_answers_job(spark, data_dir, sink=None, checkpoint=None):
+    source = st.as_stream_source(table_path(data_dir, "chat_messages"))
+    s, c = _stream_paths(spark, "message-stream")
+    return st.message_stream_answers(spark, source, st.table_schema(spark, source), _crops(spark, data_dir),
+                                     sink or s, checkpoint or c)
+
+
+def recommendation_stream_job(spark, data_dir, sink=None, checkpoint=None):
+    _bundle(spark, data_dir)
+    source = st.as_stream_source(table_path(data_dir, "recommendation_requests"))
+    s, c = _stream_paths(spark, "recommendation-stream")
+    return st.recommendation_stream(spark, source, st.table_schema(spark, source), _crops(spark, data_dir),
+                                    _bundle_dir(spark, data_dir), sink or s, checkpoint or c)
