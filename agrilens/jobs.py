@@ -28,6 +28,7 @@ from agrilens.schema import CLEAN_COLUMNS
 from agrilens.session import new_work_path, read_table, shared_dir, table_path
 from agrilens.sources import crop_csv as csv
 from agrilens.sources import weather as wx
+from agrilens.sources import workbooks as wb
 from agrilens.streaming import jobs as st
 
 # Search text used by the search box job when none is given.
@@ -495,3 +496,10 @@ def recommendation_stream_job(spark, data_dir, sink=None, checkpoint=None):
     s, c = _stream_paths(spark, "recommendation-stream")
     return st.recommendation_stream(spark, source, st.table_schema(spark, source), _crops(spark, data_dir),
                                     _bundle_dir(spark, data_dir), sink or s, checkpoint or c)
+
+
+# Workbooks -------------------------------------------------------------------------
+
+def export_workbooks_job(spark, data_dir, by="state_name", selection=None, out_dir=None):
+    """Write the selected records as one workbook per state (more for very large states)."""
+    return wb.export_workbooks(_crops(spark, data_dir), out_dir or new_work_path(spark, "workbooks"), by, selection)
