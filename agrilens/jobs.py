@@ -503,3 +503,10 @@ def recommendation_stream_job(spark, data_dir, sink=None, checkpoint=None):
 def export_workbooks_job(spark, data_dir, by="state_name", selection=None, out_dir=None):
     """Write the selected records as one workbook per state (more for very large states)."""
     return wb.export_workbooks(_crops(spark, data_dir), out_dir or new_work_path(spark, "workbooks"), by, selection)
+
+
+def export_csv_job(spark, data_dir, selection=None, out_dir=None):
+    """Write the selected records as CSV with display headers; returns the exported rows."""
+    path = out_dir or new_work_path(spark, "export_csv")
+    wb.export_csv(_crops(spark, data_dir), path, selection)
+    return spark.read.option("header", True).csv(path)

@@ -253,3 +253,25 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
     schema = ", ".join([f"`{n}` string" for n in names] + ["source_file string", "source_row int"])
     return files.mapInPandas(rows, schema)
+
+
+def export_rows(df: DataFrame, selection: Selection | dict | None = None) -> DataFrame:
+    """Selected records with display headers, ordered by year, state, district.
+
+    The remaining columns (and the key, when present) break ties so the
+    order is total and the export is the same on every run.
+    """
+    cols = [c for c, _ in EXPORT_COLUMNS]
+    rows = filter_selection(df, selection)
+    order = ["year", "state_name", "dist_name"] + [c for c in cols if c not in ("year", "state_name", "dist_name")]
+    if "id" in rows.columns:
+        order.append("id")
+    return rows.orderBy(*[F.col(c).asc_nulls_last() for c in order]).select(
+        *[F.col(c).alias(label) for c, label in EXPORT_COLUMNS])
+
+
+def export_csv(df: DataFrame, out_dir: str, selection: Selection | dict | None = None) -> DataFrame:
+    """Write the selected records as headed CSV part files, range-ordered; returns the rows."""
+    rows = export_rows(df, selection)
+    rows.write.mode("overwrite").option("header", True).csv(out_dir)
+    return rows
