@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrilens.functions import capitalize_first, district_label, round_half_away
-from agrilens.operators.display import scatter_sample
+from agrilens.operators.display import SCATTER_MEASURES, scatter_sample
 from agrilens.operators.lookups import NUTRIENT_AXES
 from agrilens.operators.measures import rank_all, top_k
 from agrilens.operators.selection import Selection, as_selection
@@ -137,16 +137,22 @@ def dashboard_panels(df: DataFrame, selection: Selection | dict | None = None, s
     sums = {"n_req_kg_per_ha": "n", "p_req_kg_per_ha": "pp", "k_req_kg_per_ha": "k", "ph": "p", "humidity_pct": "h"}
     means = chosen.agg(*[F.try_divide(F.sum(f"s_{sums[c]}"), F.sum(f"c_{sums[c]}")).alias(f"m_{c}")
                          for _, c in NUTRIENT_AXES])
-    b = {c: bounds.select(F.struct(f"lo_{c}", f"hi_{c}")).scalar() for _, c in NUTRIENT_AXES}
-    panels["nutrients"] = means.select(F.inline(F.array(*[F.struct(
+    b = bounds.select(F.struct(*bounds.columns)).scalar()
+    with_bounds = means.select("*", b.alias("_b"))
+    panels["nutrients"] = with_bounds.select(F.inline(F.array(*[F.struct(
         F.lit(i + 1).alias("position"), F.lit(label).alias("axis"),
-        F.coalesce(round_half_away(F.when(b[c][f"hi_{c}"] != b[c][f"lo_{c}"],
-                                          (F.col(f"m_{c}") - b[c][f"lo_{c}"]) / (b[c][f"hi_{c}"] - b[c][f"lo_{c}"])
-                                          * F.lit(100.0)), 1), F.lit(0.0)).alias("score"))
+        F.coalesce(round_half_away(F.when(
+            F.col("_b")[f"hi_{c}"] != F.col("_b")[f"lo_{c}"],
+            (F.col(f"m_{c}") - F.col("_b")[f"lo_{c}"]) / (F.col("_b")[f"hi_{c}"] - F.col("_b")[f"lo_{c}"])
+            * F.lit(100.0)), 1), F.lit(0.0)).alias("score"))
         for i, (label, c) in enumerate(NUTRIENT_AXES)])))
-    # Scatter samples read records, as they plot single rows.
-    for x in ("rainfall_mm", "temperature_c", "humidity_pct"):
-        panels[f"scatter_{x}"] = scatter_sample(df, sel, x, 400, seed)
+    # The three scatter charts plot the same sampled rows (the draw depends
+    # only on the seed and the row id), so one sample carries all measures.
+    sample = scatter_sample(df, sel, "rainfall_mm", 400, seed).select("id").join(
+        df.select("id", *SCATTER_MEASURES, "yield_kg_per_ha"), "id")
+    panels["scatter"] = sample
+    for x in SCATTER_MEASURES:
+        panels[f"scatter_{x}"] = sample.select("id", F.col(x).alias("x"), F.col("yield_kg_per_ha").alias("y"))
     return panels
 
 
@@ -180,8 +186,11 @@ def dashboard_refresh(df: DataFrame, selection: Selection | dict | None = None,
                F.col("intensity")),
         _panel(p["nutrients"], "nutrients", F.col("position"), F.col("axis"), F.lit(None), F.col("score")),
     ]
-    for x in ("rainfall_mm", "temperature_c", "humidity_pct"):
-        parts.append(_panel(p[f"scatter_{x}"], f"scatter_{x}", F.lit(None), F.col("id"), F.col("x"), F.col("y")))
+    scatter = p["scatter"].select("id", "yield_kg_per_ha", F.inline(F.array(*[
+        F.struct(F.lit(f"scatter_{x}").alias("panel"), F.col(x).alias("x")) for x in SCATTER_MEASURES])))
+    parts.append(scatter.select(F.col("panel"), F.lit(None).cast("int").alias("position"),
+                                F.col("id").cast("string").alias("label"), F.col("x").cast("string").alias("detail"),
+                                F.col("yield_kg_per_ha").cast("double").alias("value")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -106,3 +106,27 @@ def chart_series(df: DataFrame, selection: Selection | dict | None = None) -> Da
 def write_chart_series(payload: DataFrame, path: str) -> None:
     """Write the one-row JSON document as a text file."""
     payload.coalesce(1).write.mode("overwrite").text(path)
+
+
+# Filter labels of a report caption, in display order.
+CAPTION_LABELS = [("year", "Year"), ("crop", "Crop"), ("state", "State"), ("district", "District")]
+NO_FILTER_TEXT = "All data (no filters applied)"
+
+
+def report_caption(spark, selection: Selection | dict | None, at) -> DataFrame:
+    """One row describing a report: active filters, file stamp and display time.
+
+    ``filters`` joins the non-empty selection lists as 'Label: a, b' with
+    ' · ', or says that no filter applies; ``stamp`` is yyyyMMdd for file
+    names and ``generated`` a display time, both taken from ``at`` (a
+    timestamp the caller passes, so reruns of one report agree).
+    """
+    from agrilens.operators.selection import as_selection
+
+    sel = as_selection(selection)
+    parts = [f"{label}: {', '.join(str(v) for v in sel.values(dim))}"
+             for dim, label in CAPTION_LABELS if sel.values(dim)]
+    text = " · ".join(parts) if parts else NO_FILTER_TEXT
+    ts = F.lit(at).cast("timestamp")
+    return spark.range(1).select(F.lit(text).alias("filters"), F.date_format(ts, "yyyyMMdd").alias("stamp"),
+                                 F.date_format(ts, "dd MMM yyyy, HH:mm").alias("generated"))

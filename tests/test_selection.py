@@ -103,3 +103,14 @@ def test_compare_crops_winner(small):
     rows = {r.metric: r for r in lk.compare_crops(small, "Rice", "maize").collect()}
     assert rows["avg_yield"].winner == "a"
     assert rows["avg_ph"].winner is None
+
+
+def test_report_caption(spark):
+    import datetime as dt
+
+    from agrilens.plans.reports import report_caption
+
+    at = dt.datetime(2024, 3, 5, 14, 7)
+    r = report_caption(spark, Selection.of(year="2010", crop="Rice, all", state=""), at).first()
+    assert (r.filters, r.stamp, r.generated) == ("Year: 2010 · Crop: rice", "20240305", "05 Mar 2024, 14:07")
+    assert report_caption(spark, None, at).first().filters == "All data (no filters applied)"
