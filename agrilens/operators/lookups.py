@@ -1,7 +1,7 @@
 """State map figures, the nutrient radar and crop comparisons.
 
-These combine a few small aggregates. Where the reference screens merge
-separate queries in application code, here each result is one Spark plan:
+These combine a few small aggregates. Rather than merging separate queries
+in application code, each result here is one Spark plan:
 two-level aggregates instead of joins where the figures nest, and joins of
 aggregated rows (bounded by the number of states or map regions) elsewhere.
 """

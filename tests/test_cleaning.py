@@ -3,6 +3,7 @@
 from agrilens.schema import CLEAN_COLUMNS
 from agrilens.sources import crop_csv as csv
 
+# Raw rows below are made up for the test, some deliberately malformed.
 HEADER = ["Crop", "State Name", "Area_ha", "Yield_kg_per_ha", "pH", "Year"]
 DIRTY = [
     ("rice", "Punjab", "10", "2000", "6.5"),

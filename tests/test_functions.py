@@ -67,6 +67,7 @@ def test_minmax_scale_flat_and_null(spark):
 
 
 def test_decode_weather_payloads(spark):
+    # Service responses made up for the test, including broken ones.
     rows = [
         ('{"current_weather": {"temperature": 31.5, "windspeed": 8.0, "weathercode": 63}}',),
         ('{"current_weather": {"weathercode": 4}}',),
