@@ -120,37 +120,43 @@ FROM crop_data
 """
 
 
-def _leader(df: DataFrame, name: str, with_state: bool = False) -> DataFrame:
+def _leader(cells: DataFrame, name: str, with_state: bool = False) -> DataFrame:
     """The single best group of ``name`` by rounded mean yield (one row at most)."""
-    aggs = [avg_yield()]
+    aggs = [round_half_away(F.try_divide(F.sum("sy"), F.sum("cy")), 1).alias("avg_yield")]
     if with_state:
         aggs.append(F.min("state_name").alias("state"))
-    grouped = df.groupBy(name).agg(*aggs)
+    grouped = cells.groupBy(name).agg(*aggs)
     return grouped.orderBy(F.col("avg_yield").desc_nulls_last(), F.col(name).asc_nulls_last()).limit(1)
 
 
 def dataset_overview(df: DataFrame) -> DataFrame:
     """One-row overview of the whole table, leaders included.
 
-    Leaders are one-row scalar subqueries over small grouped results. When
-    no year exists, counts and span are 0, years null, names 'N/A' and the
+    The records are rolled up once into (crop, state, district, year) cells
+    of sums and counts; the counts, means and the three leaders all read
+    those cells, and Spark reuses the one shuffle that builds them. When no
+    year exists, counts and span are 0, years null, names 'N/A' and the
     yields and means 0.
     """
-    crop_best = _leader(df, "crop").select(F.struct(
+    cells = df.groupBy("crop", "state_name", "dist_name", "year").agg(
+        F.sum("yield_kg_per_ha").alias("sy"), F.count("yield_kg_per_ha").alias("cy"),
+        F.sum("rainfall_mm").alias("sr"), F.count("rainfall_mm").alias("cr"),
+        F.sum("ph").alias("sp"), F.count("ph").alias("cp"))
+    crop_best = _leader(cells, "crop").select(F.struct(
         capitalize_first("crop").alias("name"), "avg_yield")).scalar()
-    state_best = _leader(df, "state_name").select(F.struct(
+    state_best = _leader(cells, "state_name").select(F.struct(
         F.col("state_name").alias("name"), "avg_yield")).scalar()
-    dist_best = _leader(df, "dist_name", with_state=True).select(F.struct(
+    dist_best = _leader(cells, "dist_name", with_state=True).select(F.struct(
         F.col("dist_name").alias("name"), "state", "avg_yield")).scalar()
-    base = df.agg(
+    base = cells.agg(
         F.count_distinct("crop").alias("crop_count"),
         F.count_distinct("state_name").alias("state_count"),
         F.count_distinct("dist_name").alias("district_count"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        avg_yield(),
-        avg_r("rainfall_mm", 0, "avg_rainfall"),
-        avg_r("ph", 2, "avg_ph"),
+        round_half_away(F.try_divide(F.sum("sy"), F.sum("cy")), 1).alias("avg_yield"),
+        round_half_away(F.try_divide(F.sum("sr"), F.sum("cr")), 0).alias("avg_rainfall"),
+        round_half_away(F.try_divide(F.sum("sp"), F.sum("cp")), 2).alias("avg_ph"),
     )
     has = F.col("last_year").isNotNull()
     na = F.lit("N/A")
