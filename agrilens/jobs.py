@@ -405,11 +405,9 @@ def train_crop_models_job(spark, data_dir, bundle_dir=None):
 
 
 def evaluate_models_job(spark, data_dir):
+    """Score the saved models on the hold-out rows they were trained without."""
     bundle = _bundle(spark, data_dir)
-    m = bundle.metrics
-    return spark.createDataFrame(
-        [(float(m["accuracy"]), float(m["yield_mae"]), int(m["n_test_classifier"]), int(m["n_test_regressor"]))],
-        "accuracy double, yield_mae double, n_test_classifier bigint, n_test_regressor bigint")
+    return rc.evaluate_models(bundle, rc.labelled_splits(_crops(spark, data_dir), bundle.classes))
 
 
 def validate_inputs_job(spark, data_dir):
