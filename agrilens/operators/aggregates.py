@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from agrilens.functions import capitalize_first, round_half_away
 from agrilens.operators.measures import avg_r, avg_yield, rank_all, total_area
 from agrilens.operators.selection import Selection, filter_selection, split_values
+from agrilens.session import literal_frame
 
 CROP_YEAR_STATE_VIEW = "crop_year_state"
 
@@ -413,7 +414,7 @@ def search_dimensions(df: DataFrame, q: str, k: int = 5) -> DataFrame:
     q = (q or "").strip()
     schema = "kind string, rank int, label string, value string, state string"
     if len(q) < 2:
-        return df.sparkSession.createDataFrame([], schema)
+        return literal_frame(df.sparkSession, [], schema)
     needle = F.lower(F.lit(q))
 
     def hits(column):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrilens.functions import is_finite, round_half_away
+from agrilens.session import literal_frame
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -76,7 +77,7 @@ def column_profile(table: DataFrame, already_dropped: bool = False) -> DataFrame
     schema = ("position int, name string, dtype string, kind string, missing_count bigint, "
               "missing_pct double, unique_count bigint")
     if not fields:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = _q(f.name)
@@ -214,7 +215,7 @@ def numeric_profile(table: DataFrame, already_dropped: bool = False) -> DataFram
     spark = table.sparkSession
     schema = "name string, min double, max double, mean double, median double, std double"
     if not fields:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     long = _numeric_long(table, fields)
     medians = exact_medians(long)
     order = {f.name: i for i, f in enumerate(fields)}
@@ -225,7 +226,7 @@ def numeric_profile(table: DataFrame, already_dropped: bool = False) -> DataFram
         F.count("value").alias("n"))
     median_map = F.create_map(*[x for name, v in medians.items()
                                 for x in (F.lit(name), F.lit(v).cast("double"))]) if medians else None
-    names = spark.createDataFrame([(f.name, order[f.name]) for f in fields], "name string, pos int")
+    names = literal_frame(spark, [(f.name, order[f.name]) for f in fields], "name string, pos int")
     out = names.join(stats, "name", "left")
     median = F.try_element_at(median_map, F.col("name")) if median_map is not None else F.lit(None)
     return out.orderBy("pos").select(
@@ -240,12 +241,12 @@ def approx_numeric_profile(table: DataFrame, accuracy: int = 10_000) -> DataFram
     spark = table.sparkSession
     schema = "name string, min double, max double, mean double, approx_median double"
     if not fields:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     long = _numeric_long(table, fields)
     stats = long.groupBy("name").agg(
         F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
         F.percentile_approx("value", 0.5, accuracy).alias("approx_median"))
-    names = spark.createDataFrame([(f.name,) for f in fields], "name string")
+    names = literal_frame(spark, [(f.name,) for f in fields], "name string")
     return names.join(stats, "name", "left").select("name", "min", "max", "mean", "approx_median")
 
 
@@ -260,7 +261,7 @@ def approx_column_profile(table: DataFrame, rsd: float = 0.01, exact_below: int
     fields = table.schema.fields
     spark = table.sparkSession
     if not fields:
-        return spark.createDataFrame([], "name string, missing_count bigint, approx_unique bigint")
+        return literal_frame(spark, [], "name string, missing_count bigint, approx_unique bigint")
 
     def value(f):
         c = _q(f.name)
@@ -278,7 +279,7 @@ def approx_column_profile(table: DataFrame, rsd: float = 0.01, exact_below: int
         erow = table.agg(*[F.count_distinct(value(fields[i])).alias(f"e{i}") for i in small]).first()
         exact = {i: erow[f"e{i}"] for i in small}
     data = [(f.name, int(row[f"m{i}"]), int(exact.get(i, row[f"u{i}"]))) for i, f in enumerate(fields)]
-    return spark.createDataFrame(data, "name string, missing_count bigint, approx_unique bigint")
+    return literal_frame(spark, data, "name string, missing_count bigint, approx_unique bigint")
 
 
 def datetime_profile(table: DataFrame) -> DataFrame:
@@ -290,7 +291,7 @@ def datetime_profile(table: DataFrame) -> DataFrame:
     fields = [f for _, f, k in _kinds(table) if k == "datetime"]
     spark = table.sparkSession
     if not fields:
-        return spark.createDataFrame([], "name string, min_value string, max_value string")
+        return literal_frame(spark, [], "name string, min_value string, max_value string")
     tz = spark.conf.get("spark.sql.session.timeZone")
 
     def text(c, dtype):
@@ -319,7 +320,7 @@ def _as_text(f: T.StructField) -> Column:
 def _top_values_of(table: DataFrame, fields: list[T.StructField], k: int) -> DataFrame:
     spark = table.sparkSession
     if not fields:
-        return spark.createDataFrame([], "name string, rank int, value string, count bigint")
+        return literal_frame(spark, [], "name string, rank int, value string, count bigint")
     pairs = F.array(*[F.struct(F.lit(f.name).alias("name"), _as_text(f).alias("value")) for f in fields])
     counts = (table.select(F.inline(pairs)).where(F.col("value").isNotNull())
               .groupBy("name", "value").agg(F.count(F.lit(1)).alias("count")))
@@ -376,13 +377,13 @@ def histograms(table: DataFrame, bins: int = 10, max_columns: int = 6) -> DataFr
     schema = "name string, bin int, bin_lo double, bin_hi double, count bigint"
     fields = [f for _, f, k in _kinds(table) if k == "numeric"][:max_columns]
     if not fields:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     long = _numeric_long(table, fields)
     bounds = {r["name"]: (r["lo"], r["hi"]) for r in long.groupBy("name").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
     charted = [f.name for f in fields if f.name in bounds and bounds[f.name][0] < bounds[f.name][1]]
     if not charted:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     lo_map = F.create_map(*[x for n in charted for x in (F.lit(n), F.lit(bounds[n][0]))])
     step_map = F.create_map(*[x for n in charted for x in (F.lit(n), F.lit((bounds[n][1] - bounds[n][0]) / bins))])
     lo, step = F.element_at(lo_map, F.col("name")), F.element_at(step_map, F.col("name"))
@@ -392,7 +393,8 @@ def histograms(table: DataFrame, bins: int = 10, max_columns: int = 6) -> DataFr
              .otherwise(guess))
     counts = (long.where(F.col("name").isin(charted))
               .groupBy("name", fixed.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
-    frame = spark.createDataFrame(
+    frame = literal_frame(
+        spark,
         [(n, i, bounds[n][0] + i * (bounds[n][1] - bounds[n][0]) / bins,
           bounds[n][0] + (i + 1) * (bounds[n][1] - bounds[n][0]) / bins) for n in charted for i in range(bins)],
         "name string, bin int, bin_lo double, bin_hi double")
@@ -413,7 +415,7 @@ def correlation_matrix(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     schema = "col_a string, col_b string, corr double"
     if len(fields) < 2:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
 
     def fin(f):
         c = _q(f.name).cast("double")

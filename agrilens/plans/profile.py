@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agrilens.operators import profiling as pf
 from agrilens.sources.uploads import read_uploaded_table
+from agrilens.session import literal_frame
 
 PROFILE_COLUMNS = ["part", "name", "item", "number", "text"]
 
@@ -38,7 +39,7 @@ def profile_table(table: DataFrame, order_by: str | list[str] | None = None, pre
     """Every profile part of a table, stacked as (part, name, item, number, text)."""
     kept = pf.drop_empty_columns(table)
     if not kept.columns:
-        return table.sparkSession.createDataFrame([], "part string, name string, item string, number double, "
+        return literal_frame(table.sparkSession, [], "part string, name string, item string, number double, "
                                                       "text string")
     order = order_by or kept.columns[0]
     parts = [

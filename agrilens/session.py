@@ -77,3 +77,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def literal_frame(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small DataFrame of literal rows, planned on the JVM (no Python workers).
+
+    For tiny result frames (a few values per column or bin); ``schema`` is
+    a DDL string or a StructType.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    items = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
+             for row in rows]
+    return spark.range(1).select(F.inline(F.array(*items)))

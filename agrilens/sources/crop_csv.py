@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from agrilens.functions import strip_space
 from agrilens.schema import CLEAN_COLUMNS, CROP_SCHEMA
+from agrilens.session import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -199,6 +200,6 @@ def bootstrap_crop_table(spark: SparkSession, path: str, raw_reader) -> DataFram
         raw = raw_reader()
     except (FileNotFoundError, AnalysisException) as exc:
         log.warning("crop table at %s is empty and the raw drop is missing: %s", path, exc)
-        return spark.createDataFrame([], CROP_SCHEMA)
+        return literal_frame(spark, [], CROP_SCHEMA)
     load_crop_csv(raw, path)
     return read_crop_table(spark, path)

@@ -114,3 +114,11 @@ def test_report_caption(spark):
     r = report_caption(spark, Selection.of(year="2010", crop="Rice, all", state=""), at).first()
     assert (r.filters, r.stamp, r.generated) == ("Year: 2010 · Crop: rice", "20240305", "05 Mar 2024, 14:07")
     assert report_caption(spark, None, at).first().filters == "All data (no filters applied)"
+
+
+def test_short_search_text_gives_no_rows(small):
+    out = agg.search_dimensions(small, " a ")
+    assert out.count() == 0
+    assert out.columns == ["kind", "rank", "label", "value", "state"]
+    hits = {(r.kind, r.value) for r in agg.search_dimensions(small, "AURANG").collect()}
+    assert hits == {("district", "Aurangabad")}
