@@ -5,21 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Weather service condition codes: code -> (label, icon), in code order.
-WEATHER_CODES = {
-    0: ("Clear sky", "☀️"), 1: ("Mainly clear", "🌤"), 2: ("Partly cloudy", "⛅"), 3: ("Overcast", "☁️"),
-    45: ("Fog", "🌫"), 48: ("Fog", "🌫"),
-    51: ("Light drizzle", "🌦"), 53: ("Drizzle", "🌦"), 55: ("Dense drizzle", "🌦"),
-    56: ("Freezing drizzle", "🌦"), 57: ("Freezing drizzle", "🌦"),
-    61: ("Light rain", "🌧"), 63: ("Rain", "🌧"), 65: ("Heavy rain", "🌧"),
-    66: ("Freezing rain", "🌧"), 67: ("Freezing rain", "🌧"),
-    71: ("Light snow", "🌨"), 73: ("Snow", "🌨"), 75: ("Heavy snow", "🌨"), 77: ("Snow grains", "🌨"),
-    80: ("Rain showers", "🌦"), 81: ("Rain showers", "🌦"), 82: ("Violent showers", "⛈"),
-    85: ("Snow showers", "🌨"), 86: ("Snow showers", "🌨"),
-    95: ("Thunderstorm", "⛈"), 96: ("Thunderstorm, hail", "⛈"), 99: ("Thunderstorm, hail", "⛈"),
+# Weather service condition codes and their labels, in code order.
+WEATHER_LABELS = {
+    0: "Clear sky", 1: "Mainly clear", 2: "Partly cloudy", 3: "Overcast",
+    45: "Fog", 48: "Fog",
+    51: "Light drizzle", 53: "Drizzle", 55: "Dense drizzle", 56: "Freezing drizzle", 57: "Freezing drizzle",
+    61: "Light rain", 63: "Rain", 65: "Heavy rain", 66: "Freezing rain", 67: "Freezing rain",
+    71: "Light snow", 73: "Snow", 75: "Heavy snow", 77: "Snow grains",
+    80: "Rain showers", 81: "Rain showers", 82: "Violent showers",
+    85: "Snow showers", 86: "Snow showers",
+    95: "Thunderstorm", 96: "Thunderstorm, hail", 99: "Thunderstorm, hail",
 }
-# Label and icon for a missing or unknown code.
-UNKNOWN_CONDITION = ("—", "🌡")
+UNKNOWN_LABEL = "—"
+
+# Display symbol by condition family: the first keyword found in the label decides.
+ICON_RULES = [("thunder", "⛈"), ("snow", "❄"), ("shower", "☔"), ("rain", "☔"), ("drizzle", "☂"),
+              ("fog", "≋"), ("overcast", "☁"), ("cloud", "⛅"), ("clear", "☀")]
+UNKNOWN_ICON = "?"
+
+
+def icon_for(label: str) -> str:
+    low = label.lower()
+    return next((icon for word, icon in ICON_RULES if word in low), UNKNOWN_ICON)
+
+
+WEATHER_CODES = {code: (label, icon_for(label)) for code, label in WEATHER_LABELS.items()}
+UNKNOWN_CONDITION = (UNKNOWN_LABEL, UNKNOWN_ICON)
 
 # Every field is read as text so that numbers and numeric strings both survive.
 PAYLOAD_SCHEMA = "current_weather STRUCT<temperature: STRING, windspeed: STRING, weathercode: STRING>"

@@ -51,6 +51,15 @@ def _mean(name: str, digits: int):
     return round_half_away(F.try_divide(F.sum(f"s_{name}"), F.sum(f"c_{name}")), digits)
 
 
+def _mean_of(s: str, c: str, digits: int):
+    return round_half_away(F.try_divide(F.col(s), F.col(c)), digits)
+
+
+def _in(frame: DataFrame, column: str, values: tuple) -> DataFrame:
+    """Groups whose key is in the selection list (all groups for an empty list)."""
+    return frame.where(F.col(column).isin(list(values))) if values else frame
+
+
 def _where(cells: DataFrame, sel: Selection) -> DataFrame:
     cond = sel.predicate()
     return cells if cond is None else cells.where(cond)
@@ -90,22 +99,30 @@ def dashboard_panels(df: DataFrame, selection: Selection | dict | None = None, s
     panels: dict[str, DataFrame] = {}
     kpi = kpis_from_cells(cells, sel)
     panels["kpis"] = kpi
-    crops = rank_all(chosen.groupBy("crop").agg(_mean("y", 1).alias("avg_yield")), "avg_yield", "crop") \
+    # A state or crop filter keeps or drops whole groups of its own key, so each
+    # family of panels reads one aggregate: groups outside the list are the
+    # extra rows a panel that ignores that filter shows.
+    crop_level = _where(cells, no_crop).groupBy("crop").agg(
+        F.sum("s_y").alias("s_y"), F.sum("c_y").alias("c_y"), F.sum("area").alias("area"))
+    crops = rank_all(_in(crop_level, "crop", sel.crop).select(
+        "crop", _mean_of("s_y", "c_y", 1).alias("avg_yield")), "avg_yield", "crop") \
         .select("rank", "crop", capitalize_first("crop").alias("label"), "avg_yield")
     panels["yield_by_crop"] = crops
+    panels["area_by_crop"] = rank_all(crop_level.select("crop", round_half_away("area", 0).alias("total_area")),
+                                      "total_area", "crop")
     panels["insights"] = insights_from(kpi, crops)
-    panels["yield_trend"] = chosen.groupBy("year").agg(_mean("y", 1).alias("avg_yield"))
-    panels["area_trend"] = chosen.groupBy("year").agg(round_half_away(F.sum("area"), 0).alias("total_area"))
-    panels["top_states"] = top_k(_where(cells, no_state).groupBy("state_name").agg(_mean("y", 1).alias("avg_yield")),
-                                 "avg_yield", "state_name", 10)
-    panels["yield_by_state"] = rank_all(
-        _where(cells, no_state).groupBy("state_name").agg(_mean("y", 1).alias("avg_yield")), "avg_yield", "state_name")
+    years = chosen.groupBy("year").agg(_mean("y", 1).alias("avg_yield"),
+                                       round_half_away(F.sum("area"), 0).alias("total_area"))
+    panels["yield_trend"] = years.select("year", "avg_yield")
+    panels["area_trend"] = years.select("year", "total_area")
+    state_level = _where(cells, no_state).groupBy("state_name").agg(
+        F.sum("s_y").alias("s_y"), F.sum("c_y").alias("c_y"), F.sum("area").alias("area"))
+    state_yield = state_level.select("state_name", _mean_of("s_y", "c_y", 1).alias("avg_yield"))
+    panels["top_states"] = top_k(state_yield, "avg_yield", "state_name", 10)
+    panels["yield_by_state"] = rank_all(state_yield, "avg_yield", "state_name")
     panels["area_by_state"] = rank_all(
-        chosen.groupBy("state_name").agg(round_half_away(F.sum("area"), 0).alias("total_area")),
+        _in(state_level, "state_name", sel.state).select("state_name", round_half_away("area", 0).alias("total_area")),
         "total_area", "state_name")
-    panels["area_by_crop"] = rank_all(
-        _where(cells, no_crop).groupBy("crop").agg(round_half_away(F.sum("area"), 0).alias("total_area")),
-        "total_area", "crop")
     panels["top_districts"] = top_k(
         _where(cells, no_district).groupBy("dist_name").agg(_mean("y", 1).alias("avg_yield"),
                                                             F.min("state_name").alias("state_name")),
@@ -119,12 +136,14 @@ def dashboard_panels(df: DataFrame, selection: Selection | dict | None = None, s
         _mean("y", 1).alias("avg_yield"), _mean("r", 0).alias("avg_rainfall"), _mean("p", 2).alias("avg_ph"),
         F.sum("rows").alias("record_count"), capitalize_first(F.min_by("crop", key)).alias("top_crop"))
     # Heatmap: top 12 states by unrounded mean against every crop of the table.
-    states = chosen.groupBy("state_name").agg(F.try_divide(F.sum("s_y"), F.sum("c_y")).alias("raw"))
+    states = _in(state_level, "state_name", sel.state).select(
+        "state_name", F.try_divide(F.col("s_y"), F.col("c_y")).alias("raw"))
     top12 = top_k(states, "raw", "state_name", 12, rank="state_rank")
     all_crops = (cells.where(F.col("crop").isNotNull()).select("crop").distinct()
                  .agg(F.sort_array(F.collect_list("crop")).alias("c")).select("c").scalar())
     grid = top12.select("state_rank", "state_name", F.explode(all_crops).alias("crop"))
-    values = chosen.groupBy("state_name", "crop").agg(_mean("y", 1).alias("value"))
+    values = _in(per_cell, "state_name", sel.state).select("state_name", "crop",
+                                                           _mean_of("s_y", "c_y", 1).alias("value"))
     heat = grid.join(values, ["state_name", "crop"], "left")
     w = Window.partitionBy("crop")
     lo, hi = F.min("value").over(w), F.max("value").over(w)

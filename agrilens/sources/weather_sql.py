@@ -29,7 +29,7 @@ SELECT reading_id, cw IS NOT NULL AS available,
             ELSE coalesce(CASE CAST(CASE WHEN code = floor(code) THEN code END AS INTEGER) {_LABELS} END, '—')
        END AS condition,
        CASE WHEN cw IS NULL THEN NULL
-            ELSE coalesce(CASE CAST(CASE WHEN code = floor(code) THEN code END AS INTEGER) {_ICONS} END, '🌡')
+            ELSE coalesce(CASE CAST(CASE WHEN code = floor(code) THEN code END AS INTEGER) {_ICONS} END, '?')
        END AS icon
 FROM v
 """

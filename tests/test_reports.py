@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agrilens.operators import aggregates as agg
 from agrilens.operators import lookups as lk
+from agrilens.operators import rankings as rk
 from agrilens.operators.display import scatter_sample
 from agrilens.operators.selection import Selection
 from agrilens.plans import dashboard as db
@@ -60,6 +61,21 @@ def test_dashboard_agrees_with_operators(crops):
     state_map = {r.state_name: r.top_crop for r in panels["state_map"].collect()}
     assert state_map == {r.state_name: r.top_crop for r in lk.state_summary(crops, sel).collect()}
 
+    def same(panel, direct, cols, unit=0.1):
+        # Sums taken in another order may round one last digit differently.
+        a = sorted(tuple(r[c] for c in cols) for r in panels[panel].collect())
+        b = sorted(tuple(r[c] for c in cols) for r in direct.collect())
+        assert [x[:-1] for x in a] == [x[:-1] for x in b], panel
+        assert all(abs(x[-1] - y[-1]) <= unit + 1e-9 for x, y in zip(a, b) if x[-1] is not None), panel
+
+    same("yield_by_crop", agg.yield_by_crop(crops, sel), ["rank", "crop", "avg_yield"])
+    same("area_by_crop", agg.area_by_crop(crops, sel.without("crop")), ["rank", "crop", "total_area"], 1.0)
+    same("area_by_state", agg.area_by_state(crops, sel), ["rank", "state_name", "total_area"], 1.0)
+    same("yield_by_state", agg.yield_by_state(crops, sel.without("state")), ["rank", "state_name", "avg_yield"])
+    same("top_states", rk.top_states(crops, sel.without("state")), ["rank", "state_name", "avg_yield"])
+    same("top_districts", rk.top_districts(crops, sel.without("district")), ["rank", "dist_name", "avg_yield"])
+    same("heatmap", rk.yield_heatmap(crops, sel), ["state_rank", "state_name", "crop", "value", "intensity"])
+
 
 def test_scatter_sample_properties(crops):
     sel = Selection.of(crop="rice")
