@@ -449,6 +449,11 @@ def preview_rows(table: DataFrame, order_by: str | list[str], n: int = 15) -> Da
     """
     table = drop_empty_columns(table)
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    keys = [k for k in keys if k in table.columns]
+    if not table.columns:
+        return literal_frame(table.sparkSession, [], "rank int")
+    if not keys:
+        keys = [table.columns[0]]
     cols = []
     for f in table.schema.fields:
         c = _q(f.name)

@@ -82,3 +82,14 @@ def test_approx_profiles(mixed):
     assert a["code"].approx_unique == 5 and a["x"].missing_count == 1
     n = {r.name: r for r in pf.approx_numeric_profile(mixed).collect()}
     assert n["x"].mean == 3.75 and not math.isnan(n["x"].approx_median)
+
+
+def test_empty_table_profiles(spark):
+    empty = spark.createDataFrame([], "a double, b string, d date")
+    assert pf.drop_empty_columns(empty).columns == []
+    s = pf.table_summary(empty).first()
+    assert (s.row_count, s.column_count, s.missing_pct) == (0, 0, 0.0)
+    for op in (pf.column_profile, pf.numeric_profile, pf.datetime_profile, pf.top_values, pf.histograms,
+               pf.category_counts, pf.correlation_matrix, pf.approx_column_profile, pf.approx_numeric_profile):
+        assert op(empty).count() == 0
+    assert pf.preview_rows(empty, "a").count() == 0
