@@ -122,3 +122,15 @@ def test_short_search_text_gives_no_rows(small):
     assert out.columns == ["kind", "rank", "label", "value", "state"]
     hits = {(r.kind, r.value) for r in agg.search_dimensions(small, "AURANG").collect()}
     assert hits == {("district", "Aurangabad")}
+
+
+def test_nutrient_profile_by_crop(spark, small):
+    from pyspark.sql import functions as F
+
+    df = small.withColumn("ph", F.when(F.col("crop") == "rice", 6.0).otherwise(8.0))
+    rows = lk.nutrient_profile(df, Selection.of(state="Bihar"), by_crop=True).collect()
+    assert sorted({r.crop for r in rows}) == ["maize", "rice"]
+    assert all(len([r for r in rows if r.crop == c]) == 5 for c in ("maize", "rice"))
+    ph = {r.crop: r.score for r in rows if r.axis == "pH"}
+    assert ph == {"rice": 0.0, "maize": 100.0}
+    assert all(r.score == 0.0 for r in rows if r.axis != "pH")
