@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrilens.llm import packing
+from agrilens.llm import near_vectors, packing, sharding
 from agrilens.session import read_table
 
 
@@ -19,3 +19,13 @@ def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"),
                                   tokenizer_file(packing.TOKENIZER_FILE))
+
+
+def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every document to a shard of at most 64 MiB of text."""
+    return sharding.shard_documents(read_table(spark, data_dir, "documents"), byte_limit=64 << 20)
+
+
+def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the near-duplicate embeddings."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
