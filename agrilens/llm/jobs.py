@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agrilens.llm import near_vectors, packing, sharding
+from agrilens.llm import near_texts, near_vectors, nearest, packing, pieces, quality, sharding, url_rules
 from agrilens.session import read_table
 
 
@@ -26,6 +27,40 @@ def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_documents(read_table(spark, data_dir, "documents"), byte_limit=64 << 20)
 
 
+def near_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles are at least 0.8 alike."""
+    return near_texts.near_texts(read_table(spark, data_dir, "documents"))
+
+
 def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the near-duplicate embeddings."""
     return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def score_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document; a third of the ids is held out from learning."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    ranker = quality.fit_ranker(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(documents.select("doc_id", "text"), ranker).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+             "net/fr/": "block"}
+
+
+def judge_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def encode_pieces_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece vocabulary and decode it again."""
+    return pieces.encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(pieces.MODEL_FILE))
