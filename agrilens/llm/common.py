@@ -55,3 +55,18 @@ def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The column's texts, null read as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+def text_slices(texts: list[str], limit: int = 2 << 20) -> Iterator[slice]:
+    """Cut a list of texts into runs of at most ``limit`` characters (or one longer text).
+
+    Bounds the arrays that are made from a run, whatever the batch holds.
+    """
+    start = held = 0
+    for i, text in enumerate(texts):
+        if i > start and held + len(text) > limit:
+            yield slice(start, i)
+            start, held = i, 0
+        held += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))

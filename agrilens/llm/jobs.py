@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.llm import near_texts, near_vectors, nearest, packing, pieces, quality, sharding, url_rules
+from agrilens.llm import near_texts, near_vectors, nearest, packing, pieces, quality, repeats, sharding, url_rules
 from agrilens.session import read_table
 
 
@@ -64,3 +64,9 @@ def judge_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_pieces_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a SentencePiece vocabulary and decode it again."""
     return pieces.encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(pieces.MODEL_FILE))
+
+
+def remove_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages of 400 bytes that occur twice."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
