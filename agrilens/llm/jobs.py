@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.llm import near_texts, near_vectors, nearest, packing, pieces, quality, repeats, sharding, url_rules
+from agrilens.llm import near_texts, near_vectors, nearest, packing, personal, pieces, quality, repeats, sharding, url_rules
 from agrilens.session import read_table
 
 
@@ -70,3 +70,19 @@ def remove_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the passages of 400 bytes that occur twice."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain spans, and all spans as text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(documents, personal.fit_tagger(documents))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count_of(kind) for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("plain"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from agrilens.llm.common import text_slices
+
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -53,6 +55,11 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; empty where it has no word."""
+    for part in text_slices(texts):
+        yield from _shingle_sets(texts[part], width)
+
+
+def _shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
     words, first = word_hashes(texts)
     runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):

@@ -3,7 +3,9 @@
 Explicit rules decide the pages they fit. Those decisions are labels: FP-
 growth finds the combinations of URL tokens that go with a block, and the
 combinations with enough support and confidence judge the pages that no
-explicit rule fits. Each one is found through its rarest token.
+explicit rule fits. Tokens on a large share of pages, such as a top-level
+domain, are left out: what is learned is about sites and their sections,
+not about half the web. Each combination is found through its rarest token.
 """
 
 from __future__ import annotations
@@ -58,6 +60,14 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFr
     return rules.join(shorter, inside, "left_anti")
 
 
+def without_common(labelled: DataFrame, share: float) -> DataFrame:
+    """Take the tokens on more than ``share`` of the pages out of ``tokens``: few, as a page has few tokens."""
+    most = labelled.count() * share
+    often = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") > most)
+    names = [r["token"] for r in often.collect()]
+    return labelled.withColumn("tokens", F.filter("tokens", lambda x: ~x.isin(names)))
+
+
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct ``url`` values whose ``tokens`` contain all tokens of a rule."""
     words = urls.select("url", "tokens", F.explode("tokens").alias("token"))
@@ -69,13 +79,15 @@ def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return words.join(index, "token").where(F.size(F.array_except("rule", "tokens")) == 0).select("url").distinct()
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.01, confidence: float = 0.95) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002, confidence: float = 0.9,
+               common: float = 0.2) -> DataFrame:
     """Allow or block every page.
 
     ``rules`` maps a host and path, such as ``example.com/en/``, to
     ``allow`` or ``block``. A rule fits its host and all subdomains if the
     page's path begins with the rule's; the longest decides. A page that no
     rule fits is blocked if a mined combination matches it, else allowed.
+    Tokens on more than a share ``common`` of the decided pages aren't mined.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (or null) and
     ``verdict``. Null URLs and texts without ``://`` have an empty host and
@@ -87,7 +99,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.01, c
     verdict = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
     parts = parts.withColumn("verdict", verdict)
     tokens = parts.where("host != ''").select("url", "verdict", url_tokens().alias("tokens"))
-    mined = mine_rules(tokens.where("verdict is not null"), support, confidence)
+    labelled = tokens.where("verdict is not null")
+    mined = mine_rules(without_common(labelled, common), support, confidence)
     blocked = matched(tokens.where("verdict is null"), mined).withColumn("mined", F.lit("block"))
     return parts.join(blocked, "url", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit("allow")).alias("verdict"))
