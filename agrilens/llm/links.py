@@ -135,6 +135,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component`` and ``n_links`` to ``rows`` (``row``, ``copies``) from reported links."""
+    links = checkpointed(links)
     counts = links.groupBy("row").agg(F.sum("n_links").alias("n_links"))
     return (
         rows.join(counts, "row", "left").join(components(links), "row", "left")

@@ -22,9 +22,10 @@ from agrilens.llm.common import stored, texts_of
 from agrilens.llm.links import blocks, link_blocks, met_before, with_groups
 from agrilens.llm.shingles import mixed, shingle_sets
 
-BANDS, BAND_ROWS = 42, 6  # a pair at 0.8 shares no band with probability 3e-6
+BANDS, BAND_ROWS = 26, 5  # a pair at 0.8 shares no band with probability 3e-5, one at 0.85 with 2e-7
 HASHES = BANDS * BAND_ROWS
-STEP = 28  # signature values compared at a time
+STEP = 26  # signature values compared at a time
+SHINGLE_BYTES = 5  # of each hash that the exact check compares
 
 
 def signature(shingles: np.ndarray, seeds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -43,6 +44,24 @@ def signature_seeds(seed: int) -> tuple[np.ndarray, np.ndarray]:
     return flip, factor | np.uint32(1)
 
 
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """A number for every band of every signature: equal bands have equal numbers."""
+    keys = np.zeros((len(signatures), BANDS), np.uint64)
+    for k in range(BAND_ROWS):
+        keys = mixed(keys + signatures[:, k::BAND_ROWS])
+    return keys
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // SHINGLE_BYTES, 8), np.uint8)
+    wide[:, :SHINGLE_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SHINGLE_BYTES)
+    return wide.view("<u8").ravel()
+
+
 def least_matches(bound: float, tolerance: float) -> list[int]:
     """For each number of compared values, the fewest matches that keep a pair."""
     fewest = [0]
@@ -79,7 +98,7 @@ def shingled(texts: DataFrame, width: int) -> DataFrame:
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(texts_of(batch), width)]
+            sets = [packed(s) for s in shingle_sets(texts_of(batch), width)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sets, pa.binary())], ["row", "shingles"])
 
     return texts.mapInArrow(shingle, "row bigint, shingles binary")
@@ -127,7 +146,7 @@ def near_texts(documents: DataFrame, similarity: float = 0.8, width: int = 5, to
     members = (classes.where("size > 0").select("row", F.posexplode(band).alias("table", "values"))
                .select("table", F.xxhash64("values").alias("bucket"), "row"))
     placed = stored(blocks(members, block_rows), "text-blocks")
-    met = placed.select("row").distinct()
+    met = placed.select("row").distinct().hint("merge")  # grows with the corpus: the same plan at every size
     texts = documents.select(F.col("doc_id").cast("long").alias("row"), "text").join(met, "row", "left_semi")
     sets = shingled(texts, width).dropDuplicates(["row"])
     payload = stored(sets.join(classes.select("row", "copies", "signature"), "row"), "text-sets")
@@ -146,13 +165,12 @@ def near_texts(documents: DataFrame, similarity: float = 0.8, width: int = 5, to
             stay = matches >= fewest[at + STEP]
             i, j, matches = i[stay], j[stay], matches[stay]
         found = np.zeros((len(a), len(b)), bool)
-        bands = [mixed(s.view(np.uint32).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS // 2)
-                       * np.array([1, BANDS | 1, 0x9E3779B1], np.uint64)).sum(axis=2, dtype=np.uint64) for s in (a, b)]
+        bands = [band_keys(s) for s in (a, b)]
         new = ~met_before(*bands, i, j, left["table"][0].as_py())
         i, j = i[new], j[new]
         if len(i):
             rows, columns = np.unique(i), np.unique(j)
-            some, others = ([np.frombuffer(s, np.uint64) for s in t["shingles"].take(pa.array(k)).to_pylist()]
+            some, others = ([unpacked(s) for s in t["shingles"].take(pa.array(k)).to_pylist()]
                             for t, k in ((left, rows), (right, columns)))
             common = common_counts(some, others)[np.searchsorted(rows, i), np.searchsorted(columns, j)]
             size_a, size_b = (np.array([len(s) for s in sets]) for sets in (some, others))
