@@ -6,7 +6,9 @@ their energy evenly over the coordinates. They lie in lists around
 centroids; a query looks into its nearest lists. There it reads the
 vectors in blocks of columns: from the first d of D coordinates a distance
 is estimated, and a vector is abandoned once a hypothesis test says that
-it can't be among the nearest. What stays is scored exactly.
+it can't be among the nearest. What stays is scored exactly. How near is near
+enough, a query learns from the sample that the index is fitted on: the
+k-th best score there is a lower bound of the one in the whole table.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from agrilens.llm.vectors import matrix, usable
 
 COLUMNS = 16  # coordinates read at a time
 DOUBT = 2.5  # standard errors that an estimate may lie above the bound
-LIST_ROWS = 1024
+LIST_ROWS = 2048
 MOST_LISTS = 1024
 CHUNK_ROWS = 4096
 QUERY_ROWS = 50_000
@@ -38,6 +40,7 @@ class Index:
         self.longest = longest
         size = sample.shape[1] + 1
         self.rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
+        self.sample, self.k = sample.astype(np.float32), k
         points = self.lift(sample)
         lists = min(MOST_LISTS, len(points), max(1, rows // LIST_ROWS))
         self.centroids = points[rng.choice(len(points), lists, replace=False)]
@@ -56,6 +59,14 @@ class Index:
         scale = self.longest / np.linalg.norm(vectors, axis=1, keepdims=True)
         return np.hstack([vectors * scale, np.zeros((len(vectors), 1))]) @ self.rotation
 
+    def floors(self, vectors: np.ndarray) -> np.ndarray:
+        """A score that the k-th nearest vector reaches at least, the query itself not counted."""
+        if len(self.sample) <= self.k:
+            return np.full(len(vectors), -np.inf)
+        scores = vectors.astype(np.float32) @ self.sample.T
+        error = 1e-5 * self.longest * np.linalg.norm(vectors, axis=1)  # of single precision
+        return np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1] - error
+
     def order(self, points: np.ndarray, n: int) -> np.ndarray:
         """The n lists nearest to each point."""
         distance = (self.centroids ** 2).sum(axis=1) - 2 * points @ self.centroids.T
@@ -73,18 +84,15 @@ class Index:
         return int(np.quantile(needed, recall, method="higher")) + 1
 
 
-def scan(blocks: list[np.ndarray], query: np.ndarray, k: int) -> np.ndarray:
-    """The rows of a chunk, stored as blocks of columns, that may be among the k nearest to ``query``."""
+def scan(blocks: list[np.ndarray], query: np.ndarray, bound: float) -> np.ndarray:
+    """The rows of a chunk, stored as blocks of columns, whose squared distance to ``query`` may be below ``bound``."""
     size = len(query)
-    first = sum(((b[:4 * k] - query[i * COLUMNS:(i + 1) * COLUMNS]) ** 2).sum(axis=1) for i, b in enumerate(blocks))
     rows = np.arange(len(blocks[0]))
-    if len(first) <= k:
-        return rows
-    bound = np.partition(first, k - 1)[k - 1] * (1 + 1e-9)
     partial = np.zeros(len(rows))
     for i, block in enumerate(blocks):
         seen = min(size, (i + 1) * COLUMNS)
-        partial = partial + ((block[rows] - query[i * COLUMNS:seen]) ** 2).sum(axis=1)
+        near = block if len(rows) == len(block) else block[rows]
+        partial = partial + ((near - query[i * COLUMNS:seen]) ** 2).sum(axis=1)
         slack = (1 + DOUBT / math.sqrt(seen)) ** 2 * seen / size if seen < size else 1.0
         stay = partial <= bound * slack
         rows, partial = rows[stay], partial[stay]
@@ -140,24 +148,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                lists = index.order(index.queries(matrix(batch.column("embedding"))), index.probes)
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                values = matrix(batch.column("embedding"))
+                lists = index.order(index.queries(values), index.probes)
                 row = np.repeat(np.arange(batch.num_rows), lists.shape[1])
                 lists = lists.ravel()
                 times = chunks[lists]
                 chunk = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 out = batch.take(pa.array(np.repeat(row, times)))
                 yield pa.RecordBatch.from_arrays(
-                    [*out.columns, pa.array(np.repeat(lists, times), pa.int64()), pa.array(chunk, pa.int64())],
-                    ["vec_id", "embedding", "list", "chunk"])
+                    [*out.columns, pa.array(np.repeat(lists, times), pa.int64()), pa.array(chunk, pa.int64()),
+                     pa.array(index.floors(values)[np.repeat(row, times)])],
+                    ["vec_id", "embedding", "list", "chunk", "floor"])
 
-    probing = (asked.mapInArrow(probe, f"vec_id bigint, embedding {kind}, list bigint, chunk bigint")
+    probing = (asked.mapInArrow(probe, f"vec_id bigint, embedding {kind}, list bigint, chunk bigint, floor double")
                .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).withColumn("asks", F.lit(1)))
     chunk_count = F.element_at(F.array(*[F.lit(max(1, int(c))) for c in chunks]), (F.col("list") + 1).cast("int"))
     held = (listed.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunk_count))
             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-            .withColumn("asks", F.lit(0)))
+            .withColumn("floor", F.lit(None).cast("double")).withColumn("asks", F.lit(0)))
     keys = ["list", "chunk", "part"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +179,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             mine, plain = ids[~asks], values[~asks]
             lifted = index.lift(plain)
             columns = [np.ascontiguousarray(lifted[:, i:i + COLUMNS]) for i in range(0, lifted.shape[1], COLUMNS)]
+            floors = np.asarray(table["floor"])[asks]
+            norms = np.linalg.norm(values[asks], axis=1)
+            bounds = 2 * index.longest * (index.longest - floors / norms) + 1e-9 * index.longest ** 2
             out = []
-            for query, vector, turned in zip(ids[asks], values[asks], index.queries(values[asks])):
-                rows = scan(columns, turned, k + 1)
+            for query, vector, turned, floor, bound in zip(
+                    ids[asks], values[asks], index.queries(values[asks]), floors, bounds):
+                rows = scan(columns, turned, bound)
                 rows = rows[mine[rows] != query]
                 score = plain[rows] @ vector
+                rows, score = rows[score >= floor], score[score >= floor]
                 best = np.lexsort((mine[rows], -score))[:k]
                 out.append((np.full(len(best), query), mine[rows][best], score[best]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
