@@ -30,6 +30,7 @@ LIST_ROWS = 2048
 MOST_LISTS = 1024
 CHUNK_ROWS = 4096
 QUERY_ROWS = 50_000
+FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Index:
@@ -84,7 +85,7 @@ class Index:
         return int(np.quantile(needed, recall, method="higher")) + 1
 
 
-def scan(blocks: list[np.ndarray], query: np.ndarray, bound: float) -> np.ndarray:
+def scan(blocks: list[np.ndarray], query: np.ndarray, bound: float, doubt: float) -> np.ndarray:
     """The rows of a chunk, stored as blocks of columns, whose squared distance to ``query`` may be below ``bound``."""
     size = len(query)
     rows = np.arange(len(blocks[0]))
@@ -93,7 +94,7 @@ def scan(blocks: list[np.ndarray], query: np.ndarray, bound: float) -> np.ndarra
         seen = min(size, (i + 1) * COLUMNS)
         near = block if len(rows) == len(block) else block[rows]
         partial = partial + ((near - query[i * COLUMNS:seen]) ** 2).sum(axis=1)
-        slack = (1 + DOUBT / math.sqrt(seen)) ** 2 * seen / size if seen < size else 1.0
+        slack = (1 + doubt / math.sqrt(seen)) ** 2 * seen / size if seen < size else 1.0
         stay = partial <= bound * slack
         rows, partial = rows[stay], partial[stay]
     return rows
@@ -110,7 +111,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     The index is fitted on at most ``sample_rows`` vectors and holds all of
     them; it probes as many lists as held ``recall`` of the true neighbours
-    in the sample. Vectors that are null, zero or hold null or non-finite
+    in the sample. A query that finds fewer than k looks into every list again,
+    without abandoning by estimate. Vectors that are null, zero or hold null or non-finite
     components take no part, nor do those of another length than most. Of
     equal vectors only the k + 1 smallest ids can be results, so no more
     are indexed. An empty table gives an empty result, and other columns
@@ -120,11 +122,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     shapes = (valid.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.max(length).alias("longest"))
               .orderBy(F.desc("n"), "size").first())
-    result = "query_id bigint, vec_id bigint, score double"
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(ranked).alias("rank")
     if shapes is None:
-        return valid.sparkSession.createDataFrame([], result).select("query_id", rank, "vec_id", "score")
+        return valid.sparkSession.createDataFrame([], FOUND).select("query_id", rank, "vec_id", "score")
     valid = valid.where(F.size("embedding") == shapes["size"])
     asked = queries.where(usable("embedding") & (F.size("embedding") == shapes["size"])).select("vec_id", "embedding")
     sample = valid.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toArrow()
@@ -144,6 +145,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     listed = stored(distinct.mapInArrow(assign, f"vec_id bigint, embedding {kind}, list bigint"), "vector-lists")
     sizes = {r["list"]: r["count"] for r in listed.groupBy("list").count().collect()}
     chunks = np.array([-(-sizes.get(i, 0) // CHUNK_ROWS) for i in range(len(index.centroids))])
+    chunk_count = F.element_at(F.array(*[F.lit(max(1, int(c))) for c in chunks]), (F.col("list") + 1).cast("int"))
+    held = listed.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunk_count))
+
+    def look(asked: DataFrame, probes: int, doubt: float) -> DataFrame:
+        return search_lists(index, held, asked, chunks, k, probes, doubt)
+
+    found = stored(look(asked, index.probes, DOUBT), "neighbours")
+    full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+    short = stored(asked.join(full, "vec_id", "left_anti"), "short-queries")
+    again = look(short, len(index.centroids), math.inf)
+    found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(again)
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def search_lists(index: Index, held: DataFrame, asked: DataFrame, chunks: np.ndarray, k: int, probes: int,
+                 doubt: float) -> DataFrame:
+    """Each query's best vectors (``query_id``, ``vec_id``, ``score``) from every chunk of its nearest lists."""
+    kind = asked.schema["embedding"].dataType.simpleString()
     parts = max(1, -(-asked.count() // QUERY_ROWS))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +170,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 values = matrix(batch.column("embedding"))
-                lists = index.order(index.queries(values), index.probes)
+                lists = index.order(index.queries(values), probes)
                 row = np.repeat(np.arange(batch.num_rows), lists.shape[1])
                 lists = lists.ravel()
                 times = chunks[lists]
@@ -164,9 +183,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     probing = (asked.mapInArrow(probe, f"vec_id bigint, embedding {kind}, list bigint, chunk bigint, floor double")
                .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).withColumn("asks", F.lit(1)))
-    chunk_count = F.element_at(F.array(*[F.lit(max(1, int(c))) for c in chunks]), (F.col("list") + 1).cast("int"))
-    held = (listed.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunk_count))
-            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    held = (held.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
             .withColumn("floor", F.lit(None).cast("double")).withColumn("asks", F.lit(0)))
     keys = ["list", "chunk", "part"]
 
@@ -185,7 +202,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             out = []
             for query, vector, turned, floor, bound in zip(
                     ids[asks], values[asks], index.queries(values[asks]), floors, bounds):
-                rows = scan(columns, turned, bound)
+                rows = scan(columns, turned, bound, doubt)
                 rows = rows[mine[rows] != query]
                 score = plain[rows] @ vector
                 rows, score = rows[score >= floor], score[score >= floor]
@@ -194,5 +211,4 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                              ["query_id", "vec_id", "score"])
 
-    found = (held.unionByName(probing).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, result))
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    return (held.unionByName(probing).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, FOUND))
