@@ -66,4 +66,5 @@ def decimal_text_to_double(c: Column | str) -> Column:
 
     t = strip_space(_col(c))
     ok = t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-    return F.when(ok, t.try_cast("double"))
+    value = F.when(ok, t.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

@@ -32,7 +32,7 @@ def capitalize_first(c: Column | str) -> Column:
     ``initcap``. Null stays null.
     """
     c = _col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, F.lit(2), F.length(c))))
 
 
 def district_label(dist: Column | str, state: Column | str) -> Column:

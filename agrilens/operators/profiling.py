@@ -124,84 +124,53 @@ def _numeric_long(table: DataFrame, fields: list[T.StructField]) -> DataFrame:
     return table.select(F.inline(pairs)).where(F.col("value").isNotNull() & is_finite("value"))
 
 
-def exact_medians(long: DataFrame, max_distinct: int = 50_000, buckets: int = 1024,
-                  max_rounds: int = 64) -> dict[str, float | None]:
+def exact_medians(long: DataFrame, buckets: int = 1024) -> dict[str, float | None]:
     """Exact median of every ``name`` over ``(name, value)`` rows, by histogram narrowing.
 
-    Each round counts, per unresolved name, the values inside the range that
-    is known to hold the two middle ranks: once few distinct values remain
-    there they are counted exactly and the middle values read off; otherwise
-    an equal-width histogram of ``buckets`` bins narrows the range. Every
-    round is one distributed aggregate whose result is bounded by
-    names x max(buckets, max_distinct) rows, so no column is ever gathered
-    into a single task.
+    The two middle ranks are followed each in its own range of values. A
+    round counts the values of every range in ``buckets`` bins and goes on
+    with the bin that holds the rank, from its least to its largest value;
+    a range of one value is the answer. Both ends of a range occur in it and
+    fall into different bins, so every round narrows it and the search ends.
     """
-    stats = long.groupBy("name").agg(F.count("value").alias("n"), F.min("value").alias("lo"),
-                                     F.max("value").alias("hi")).collect()
     result: dict[str, float | None] = {}
-    state = {}
-    for r in stats:
-        if not r["n"]:
-            result[r["name"]] = None
-            continue
-        n = r["n"]
-        # 0-based ranks of the two middle values, number of values below the range, range
-        state[r["name"]] = {"k": [(n - 1) // 2, n // 2], "below": 0, "lo": r["lo"], "hi": r["hi"], "vals": {}}
-    for _ in range(max_rounds):
-        todo = {k: s for k, s in state.items() if k not in result}
-        if not todo:
+    middle: dict[tuple[str, int], float] = {}
+    ranges: dict[tuple[str, int, float, float], set[int]] = {}
+    for r in long.groupBy("name").agg(F.count("value").alias("n"), F.min("value").alias("lo"),
+                                      F.max("value").alias("hi")).collect():
+        result[r["name"]] = None
+        if r["n"]:
+            ranges[r["name"], 0, r["lo"], r["hi"]] = {(r["n"] - 1) // 2, r["n"] // 2}
+    ranks = {name: sorted(k) for (name, *_), k in ranges.items()}
+    while True:
+        for name, below, lo, hi in [key for key in ranges if key[2] == key[3]]:
+            middle |= {(name, k): lo for k in ranges.pop((name, below, lo, hi))}
+        if not ranges:
             break
-        conds = None
-        for name, s in todo.items():
-            c = (F.col("name") == name) & F.col("value").between(s["lo"], s["hi"])
-            conds = c if conds is None else conds | c
-        inside = long.where(conds)
-        card = {r["name"]: r["d"] for r in inside.groupBy("name").agg(
-            F.approx_count_distinct("value", 0.05).alias("d")).collect()}
-        small = [n for n in todo if card.get(n, 0) <= max_distinct or todo[n]["lo"] == todo[n]["hi"]]
-        big = [n for n in todo if n not in small]
-        if small:
-            counted = (inside.where(F.col("name").isin(small)).groupBy("name", "value")
-                       .agg(F.count(F.lit(1)).alias("c")).collect())
-            per = {}
-            for r in counted:
-                per.setdefault(r["name"], []).append((r["value"], r["c"]))
-            for name in small:
-                s = todo[name]
-                picks = []
-                for k in s["k"]:
-                    pos = s["below"]
-                    for v, c in sorted(per.get(name, [])):
-                        if pos <= k < pos + c:
-                            picks.append(v)
-                            break
-                        pos += c
-                result[name] = (picks[0] + picks[1]) / 2.0 if len(picks) == 2 else None
-        if big:
-            widths = {n: (todo[n]["hi"] - todo[n]["lo"]) / buckets for n in big}
-            bucket = None
-            for name in big:
-                s = todo[name]
-                b = F.least(F.floor((F.col("value") - F.lit(s["lo"])) / F.lit(widths[name])),
-                            F.lit(buckets - 1)).cast("int")
-                bucket = (F.when(F.col("name") == name, b) if bucket is None
-                          else bucket.when(F.col("name") == name, b))
-            hist = (inside.where(F.col("name").isin(big)).groupBy("name", bucket.alias("b"))
-                    .agg(F.count(F.lit(1)).alias("c"), F.min("value").alias("bmin"),
-                         F.max("value").alias("bmax")).collect())
-            per = {}
-            for r in hist:
-                per.setdefault(r["name"], []).append((r["b"], r["c"], r["bmin"], r["bmax"]))
-            for name in big:
-                s = todo[name]
-                pos = s["below"]
-                chosen = []
-                for b, c, bmin, bmax in sorted(per.get(name, [])):
-                    if any(pos <= k < pos + c for k in s["k"]):
-                        chosen.append((pos, bmin, bmax))
-                    pos += c
-                s["below"] = chosen[0][0]
-                s["lo"], s["hi"] = chosen[0][1], chosen[-1][2]
+        keys = list(ranges)
+        bins = []
+        for i, (name, _, lo, hi) in enumerate(keys):
+            width = hi / buckets - lo / buckets
+            inner = F.floor((F.col("value") / width - lo / width)) if width > 1e-290 else F.lit(1)
+            place = (F.when(F.col("value") == lo, 0).when(F.col("value") == hi, buckets)
+                     .otherwise(F.least(F.greatest(inner, F.lit(0)), F.lit(buckets - 1))).cast("int"))
+            bins.append(F.when((F.col("name") == name) & F.col("value").between(lo, hi),
+                               F.struct(F.lit(i).alias("range"), place.alias("bin"))))
+        counted = (long.select("value", F.explode(F.array_compact(F.array(*bins))).alias("at"))
+                   .groupBy("at.range", "at.bin")
+                   .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect())
+        following: dict[tuple[str, int, float, float], set[int]] = {}
+        passed = {i: key[1] for i, key in enumerate(keys)}
+        for r in sorted(counted, key=lambda r: (r["range"], r["bin"])):
+            i, below = r["range"], passed[r["range"]]
+            held = {k for k in ranges[keys[i]] if below <= k < below + r["n"]}
+            if held:
+                following[keys[i][0], below, r["lo"], r["hi"]] = held
+            passed[i] = below + r["n"]
+        ranges = following
+    for name, both in ranks.items():
+        low, high = middle[name, both[0]], middle[name, both[-1]]
+        result[name] = (low + high) / 2.0
     return result
 
 

@@ -182,8 +182,14 @@ def state_crop_grid(df: DataFrame, selection: Selection | dict | None = None, k:
     grid = chosen.select("state_rank", "state_name", F.explode(all_crops).alias("crop"))
     values = cells.select("state_name", "crop",
                           round_half_away(F.try_divide("s", "c"), 1).alias("value"))
-    return grid.join(values, ["state_name", "crop"], "left").select(
-        "state_rank", "state_name", "crop", "value")
+    return match_cells(grid, values).select("state_rank", "state_name", "crop", "value")
+
+
+def match_cells(grid: DataFrame, values: DataFrame) -> DataFrame:
+    """Attach each cell's ``value``; the null state is a state like any other."""
+    values = values.select(F.col("state_name").alias("cell_state"), F.col("crop").alias("cell_crop"), "value")
+    same = F.col("state_name").eqNullSafe(F.col("cell_state")) & (F.col("crop") == F.col("cell_crop"))
+    return grid.join(values, same, "left").drop("cell_state", "cell_crop")
 
 
 STATE_CROP_GRID_SQL = """

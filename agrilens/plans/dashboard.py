@@ -20,6 +20,7 @@ from agrilens.functions import capitalize_first, district_label, round_half_away
 from agrilens.operators.display import SCATTER_MEASURES, scatter_sample
 from agrilens.operators.lookups import NUTRIENT_AXES
 from agrilens.operators.measures import rank_all, top_k
+from agrilens.operators.rankings import match_cells
 from agrilens.operators.selection import Selection, as_selection
 from agrilens.plans.reports import insights_from
 from agrilens.session import ensure_checkpoint_dir
@@ -144,7 +145,7 @@ def dashboard_panels(df: DataFrame, selection: Selection | dict | None = None, s
     grid = top12.select("state_rank", "state_name", F.explode(all_crops).alias("crop"))
     values = _in(per_cell, "state_name", sel.state).select("state_name", "crop",
                                                            _mean_of("s_y", "c_y", 1).alias("value"))
-    heat = grid.join(values, ["state_name", "crop"], "left")
+    heat = match_cells(grid, values)
     w = Window.partitionBy("crop")
     lo, hi = F.min("value").over(w), F.max("value").over(w)
     panels["heatmap"] = heat.select("state_rank", "state_name", "crop", "value", F.when(

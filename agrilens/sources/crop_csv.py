@@ -85,7 +85,9 @@ def _present(c: Column) -> Column:
 
 
 def _as_double(c: Column) -> Column:
-    value = F.trim(c).try_cast("double")
+    """Null for text that isn't a number, also where a cast takes it for a literal (``10d``, ``0x1p3``)."""
+    text = F.trim(c)
+    value = F.when(~text.rlike(r"(?i)^[+-]?(0x.*|[0-9.].*[df])$"), text.try_cast("double"))
     return F.when(~F.isnan(value), value)
 
 

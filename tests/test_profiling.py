@@ -65,10 +65,10 @@ def test_column_profile(mixed):
 def test_exact_medians_force_narrowing(spark):
     values = [(float(v),) for v in range(1, 2002)]
     long = spark.createDataFrame(values, "value double").selectExpr("'v' AS name", "value")
-    got = pf.exact_medians(long, max_distinct=10, buckets=8)
+    got = pf.exact_medians(long, buckets=8)
     assert got["v"] == 1001.0
     even = long.where("value < 2001")
-    assert pf.exact_medians(even, max_distinct=10, buckets=8)["v"] == 1000.5
+    assert pf.exact_medians(even, buckets=8)["v"] == 1000.5
 
 
 def test_preview_nulls_non_finite(spark):
