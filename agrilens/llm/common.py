@@ -57,7 +57,7 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
-def text_slices(texts: list[str], limit: int = 2 << 20) -> Iterator[slice]:
+def text_slices(texts: list[str], limit: int = 1 << 19) -> Iterator[slice]:
     """Cut a list of texts into runs of at most ``limit`` characters (or one longer text).
 
     Bounds the arrays that are made from a run, whatever the batch holds.

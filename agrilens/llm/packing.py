@@ -35,6 +35,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PUNCTUATION = ".,;:!?|&%$#*\"()"
 CACHED_WORDS = 1_000_000
 GRID = 512
+ROWS = 1000  # documents whose tokens are held at a time
 
 
 class WordIds(dict):
@@ -96,7 +97,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end
         seen = [0] * (max_tokens + 1)
         task = TaskContext.get().partitionId()
         step = 4 * max_tokens
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             out: list[tuple] = []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = words.encode(text or "") + end
