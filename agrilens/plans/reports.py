@@ -34,31 +34,27 @@ def insights_from(kpi_row: DataFrame, crops_ranked: DataFrame) -> DataFrame:
     lines = F.array(
         F.struct(has_top.alias("on"), F.lit("leading_crop").alias("kind"), top["label"].alias("label"),
                  top["avg_yield"].alias("value"), null_d.alias("value2"), null_d.alias("value3"),
-                 F.concat(F.coalesce(top["label"], F.lit("Unknown crop")), F.lit(" leads the selection with "),
-                          F.coalesce(_fmt(top["avg_yield"]), F.lit("n/a")), F.lit(" kg/ha average yield."))
+                 F.concat_ws(" ", F.lit("Highest-yielding crop:"), top["label"], _fmt(top["avg_yield"]), F.lit("kg/ha"))
                  .alias("sentence")),
         F.struct(d.isNotNull().alias("on"), F.lit("momentum").alias("kind"), up.alias("label"), d.alias("value"),
                  null_d.alias("value2"), null_d.alias("value3"),
-                 F.concat(F.lit("Year-over-year yield momentum is "), up, F.lit(" "), _fmt(F.abs(d)),
-                          F.lit("% across the latest recorded period.")).alias("sentence")),
+                 F.concat(F.lit("Yield against the year before: "), F.when(d >= 0, F.lit("+")).otherwise(F.lit("-")),
+                          _fmt(F.abs(d)), F.lit(" %")).alias("sentence")),
         F.struct((F.col("total_area") > 0).alias("on"), F.lit("area").alias("kind"),
                  F.lit(None).cast("string").alias("label"), F.col("total_area").alias("value"),
                  F.col("district_count").cast("double").alias("value2"),
                  F.col("state_count").cast("double").alias("value3"),
-                 F.concat(F.lit("Harvested area covers "), _fmt(F.col("total_area"), 0), F.lit(" ha across "),
-                          F.col("district_count").cast("string"), F.lit(" districts in "),
-                          F.col("state_count").cast("string"), F.lit(" states.")).alias("sentence")),
+                 F.concat(F.lit("Area "), _fmt(F.col("total_area"), 0), F.lit(" ha; districts: "),
+                          F.col("district_count").cast("string"), F.lit("; states: "),
+                          F.col("state_count").cast("string")).alias("sentence")),
         F.struct((F.col("avg_rainfall").isNotNull() | F.col("avg_temp").isNotNull()).alias("on"),
                  F.lit("climate").alias("kind"), F.lit(None).cast("string").alias("label"),
                  F.col("avg_rainfall").alias("value"), F.col("avg_temp").alias("value2"), null_d.alias("value3"),
-                 F.concat_ws(" ", F.lit("Conditions average"),
-                             F.concat(F.col("avg_rainfall").cast("string"), F.lit(" mm rainfall")),
-                             F.when(F.col("avg_rainfall").isNotNull() & F.col("avg_temp").isNotNull(), F.lit("and")),
-                             F.concat(F.col("avg_temp").cast("string"), F.lit(" °C"))).alias("sentence")),
+                 F.concat_ws("; ", F.concat(F.lit("Mean rainfall "), F.col("avg_rainfall"), F.lit(" mm")),
+                             F.concat(F.lit("mean temperature "), F.col("avg_temp"), F.lit(" °C"))).alias("sentence")),
         F.struct(F.col("avg_ph").isNotNull().alias("on"), F.lit("ph").alias("kind"), band.alias("label"),
                  F.col("avg_ph").alias("value"), null_d.alias("value2"), null_d.alias("value3"),
-                 F.concat(F.lit("Soil pH averages "), F.col("avg_ph").cast("string"), F.lit(", a "), band,
-                          F.lit(" soil.")).alias("sentence")),
+                 F.concat(F.lit("Soil "), band, F.lit(", mean pH "), F.col("avg_ph").cast("string")).alias("sentence")),
     )
     kept = kpi_row.select(F.filter(lines, lambda x: F.coalesce(x["on"], F.lit(False))).alias("l"))
     return kept.select(F.posexplode("l").alias("p", "x")).select(
@@ -110,7 +106,7 @@ def write_chart_series(payload: DataFrame, path: str) -> None:
 
 # Filter labels of a report caption, in display order.
 CAPTION_LABELS = [("year", "Year"), ("crop", "Crop"), ("state", "State"), ("district", "District")]
-NO_FILTER_TEXT = "All data (no filters applied)"
+NO_FILTER_TEXT = "Every record"
 
 
 def report_caption(spark, selection: Selection | dict | None, at) -> DataFrame:
