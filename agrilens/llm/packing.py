@@ -33,7 +33,7 @@ from agrilens.llm.common import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PUNCTUATION = ".,;:!?|&%$#*\"()"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS, CACHED_LENGTH = 200_000, 40  # words kept by a task, and characters of the longest
 GRID = 512
 ROWS = 1000  # documents whose tokens are held at a time
 
@@ -62,9 +62,10 @@ class WordIds(dict):
             found = self[stem.lower()]
         else:
             found = self.ids(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -21,7 +21,7 @@ from agrilens.llm.common import texts_of
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 
 class Pieces(dict):

@@ -21,6 +21,26 @@ def rising(text: np.ndarray) -> np.ndarray:
     return step[np.minimum.accumulate(known[::-1])[::-1]] > 0
 
 
+def sorted_directly(data: bytes, text: np.ndarray, seeds: np.ndarray, stop: np.ndarray, rows: int = 20_000) -> np.ndarray:
+    """Order the ``seeds`` by data[seed:stop].
+
+    Their first symbols in ``text`` (9 bits each) part them into runs, so
+    that only about ``rows`` strings are cut out at a time.
+    """
+    head = np.zeros(len(seeds), np.int64)
+    for k in range(6):
+        head = head << 9 | text[np.minimum(seeds + k, len(text) - 1)]
+    order = np.argsort(head, kind="stable")
+    seeds, stop, head = seeds[order], stop[order], head[order]
+    at = 0
+    while at < len(seeds):
+        end = int(np.searchsorted(head, head[min(at + rows, len(head)) - 1], side="right"))
+        keys = [data[a:b] for a, b in zip(seeds[at:end].tolist(), stop[at:end].tolist())]
+        seeds[at:end] = seeds[at:end][sorted(range(len(keys)), key=keys.__getitem__)]
+        at = end
+    return seeds
+
+
 def sorted_suffixes(data: bytes, sizes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the first ``starts[i]`` suffixes of each part by their first ``length`` bytes at least.
 
@@ -48,10 +68,7 @@ def sorted_suffixes(data: bytes, sizes: np.ndarray, starts: np.ndarray, length:
     needed = np.cumsum(needed[:-1]) > 0
 
     seeds = np.flatnonzero(needed & direct)
-    stop = np.minimum(seeds + length, ends[np.searchsorted(ends, seeds)])
-    keys = [data[a:b] for a, b in zip(seeds.tolist(), stop.tolist())]
-    seeds = seeds[sorted(range(len(keys)), key=keys.__getitem__)]
-    del keys
+    seeds = sorted_directly(data, text, seeds, np.minimum(seeds + length, ends[np.searchsorted(ends, seeds)]))
     heads = text[seeds]
     waiting: dict[int, list[np.ndarray]] = {}
     order: list[np.ndarray] = []
