@@ -56,8 +56,10 @@ def decode_payload(payload: Column | str) -> Column:
     object ``current_weather``; otherwise every other field is null.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    current = F.from_json(payload, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})["current_weather"]
-    available = current.isNotNull()
+    current = F.from_json(payload, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})["current_weather"]
+    # The parser stops after the first value; in brackets, anything behind it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    available = current.isNotNull() & alone
     code_num = current["weathercode"].try_cast("double")
     code = F.when(code_num == F.floor(code_num), code_num.try_cast("int"))
     label = F.coalesce(F.try_element_at(_code_map(0), code), F.lit(UNKNOWN_CONDITION[0]))

@@ -22,6 +22,7 @@ from agrilens.operators import profiling as pf
 from agrilens.operators import rankings as rk
 from agrilens.operators import recommend as rc
 from agrilens.operators import selection as sel
+from agrilens.operators import trends as tr
 from agrilens.plans import dashboard as db
 from agrilens.plans import reports as rp
 from agrilens.schema import CLEAN_COLUMNS
@@ -72,6 +73,14 @@ def yield_trend_job(spark, data_dir, selection=None):
     return agg.yield_trend(_crops(spark, data_dir), selection)
 
 
+def crop_trend_by_state_job(spark, data_dir, crop="rice"):
+    return tr.crop_trend_by_state(_crops(spark, data_dir), crop)
+
+
+def climate_yield_fit_job(spark, data_dir, selection=None):
+    return tr.climate_yield_fit(_crops(spark, data_dir), selection)
+
+
 def area_trend_job(spark, data_dir, selection=None):
     return agg.area_trend(_crops(spark, data_dir), selection)
 

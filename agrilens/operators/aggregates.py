@@ -133,13 +133,14 @@ def _leader(cells: DataFrame, name: str, with_state: bool = False) -> DataFrame:
 def dataset_overview(df: DataFrame) -> DataFrame:
     """One-row overview of the whole table, leaders included.
 
-    The records are rolled up once into (crop, state, district, year) cells
-    of sums and counts; the counts, means and the three leaders all read
+    The records are rolled up once into (crop, state, district) cells of
+    sums, counts and years; the counts, means and the three leaders all read
     those cells, and Spark reuses the one shuffle that builds them. When no
     year exists, counts and span are 0, years null, names 'N/A' and the
     yields and means 0.
     """
-    cells = df.groupBy("crop", "state_name", "dist_name", "year").agg(
+    cells = df.groupBy("crop", "state_name", "dist_name").agg(
+        F.min("year").alias("from_year"), F.max("year").alias("to_year"),
         F.sum("yield_kg_per_ha").alias("sy"), F.count("yield_kg_per_ha").alias("cy"),
         F.sum("rainfall_mm").alias("sr"), F.count("rainfall_mm").alias("cr"),
         F.sum("ph").alias("sp"), F.count("ph").alias("cp"))
@@ -153,8 +154,8 @@ def dataset_overview(df: DataFrame) -> DataFrame:
         F.count_distinct("crop").alias("crop_count"),
         F.count_distinct("state_name").alias("state_count"),
         F.count_distinct("dist_name").alias("district_count"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
+        F.min("from_year").alias("first_year"),
+        F.max("to_year").alias("last_year"),
         round_half_away(F.try_divide(F.sum("sy"), F.sum("cy")), 1).alias("avg_yield"),
         round_half_away(F.try_divide(F.sum("sr"), F.sum("cr")), 0).alias("avg_rainfall"),
         round_half_away(F.try_divide(F.sum("sp"), F.sum("cp")), 2).alias("avg_ph"),

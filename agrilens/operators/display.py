@@ -125,14 +125,21 @@ def scatter_sample(df: DataFrame, selection: Selection | dict | None = None, x:
                    n: int = 400, seed: int = 42) -> DataFrame:
     """Up to n selected records drawn uniformly without replacement, as (id, x, y).
 
+    The same seed draws the same rows for every measure.
+    """
+    if x not in SCATTER_MEASURES:
+        raise ValueError(f"x must be one of {SCATTER_MEASURES}, got {x!r}")
+    return sample_rows(df, selection, [x, "yield_kg_per_ha"], n, seed).toDF("id", "x", "y")
+
+
+def sample_rows(df: DataFrame, selection: Selection | dict | None, columns: list[str], n: int, seed: int) -> DataFrame:
+    """``id`` and ``columns`` of up to n selected records, drawn uniformly.
+
     Rows are ranked by a seeded 64-bit hash of their unique id and the n
     smallest kept. The hash does not depend on partitioning, so the same
     seed gives the same rows, and ``orderBy + limit`` keeps only n rows per
     partition before the final merge: no full sort, no shuffle of the table.
     """
-    if x not in SCATTER_MEASURES:
-        raise ValueError(f"x must be one of {SCATTER_MEASURES}, got {x!r}")
-    rows = filter_selection(df, selection)
     draw = F.xxhash64(F.lit(int(seed)), F.col("id"))
-    return (rows.select("id", F.col(x).alias("x"), F.col("yield_kg_per_ha").alias("y"), draw.alias("_h"))
+    return (filter_selection(df, selection).select("id", *columns, draw.alias("_h"))
             .orderBy("_h", "id").limit(n).drop("_h"))

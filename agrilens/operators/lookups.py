@@ -142,7 +142,9 @@ def _aliased_states(df: DataFrame, selection, aliases: dict) -> DataFrame:
     if aliases:
         mapping = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
         renamed = F.coalesce(F.try_element_at(mapping, F.col("state_name")), F.col("state_name"))
-    return names.select("state_name", renamed.alias("map_name"))
+    exact_first = F.struct(F.col("state_name") != F.col("map_name"), F.col("state_name"))
+    return (names.select("state_name", renamed.alias("map_name"))
+            .groupBy("map_name").agg(F.min_by("state_name", exact_first).alias("state_name")))
 
 
 def region_coverage(region_maps: DataFrame, df: DataFrame, selection: Selection | dict | None = None,
@@ -150,7 +152,9 @@ def region_coverage(region_maps: DataFrame, df: DataFrame, selection: Selection
     """Each region of one map with the data state drawn on it, or flagged uncovered.
 
     Data states are renamed through ``aliases`` (exact names) and matched to
-    region names exactly; states that match no region are not returned.
+    region names exactly; states that match no region are not returned. Of
+    several states with one map name, the one spelled like the map is drawn,
+    else the first by name.
     """
     aliases = DEFAULT_ALIASES if aliases is None else aliases
     regions = region_features(region_maps.where(F.col("map_id") == map_id))
@@ -164,9 +168,10 @@ REGION_COVERAGE_SQL = """
 WITH r AS (SELECT CAST(pos - 1 AS INTEGER) AS position, f.properties.name AS name
            FROM (SELECT unnest(features) AS f, generate_subscripts(features, 1) AS pos
                  FROM region_maps WHERE map_id = 1)),
-s AS (SELECT DISTINCT state_name, CASE state_name WHEN 'Orissa' THEN 'Odisha'
+n AS (SELECT DISTINCT state_name, CASE state_name WHEN 'Orissa' THEN 'Odisha'
              WHEN 'Kesaria' THEN 'Kesariya' ELSE state_name END AS map_name
-      FROM crop_data WHERE state_name IS NOT NULL)
+      FROM crop_data WHERE state_name IS NOT NULL),
+s AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY map_name ORDER BY state_name <> map_name, state_name) = 1)
 SELECT r.position, r.name, s.state_name, s.state_name IS NOT NULL AS covered
 FROM r LEFT JOIN s ON r.name = s.map_name
 """

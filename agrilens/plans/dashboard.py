@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrilens.functions import capitalize_first, district_label, round_half_away
-from agrilens.operators.display import SCATTER_MEASURES, scatter_sample
+from agrilens.operators.aggregates import ph_distribution
+from agrilens.operators.display import SCATTER_MEASURES, sample_rows
 from agrilens.operators.lookups import NUTRIENT_AXES
 from agrilens.operators.measures import rank_all, top_k
 from agrilens.operators.rankings import match_cells
@@ -90,6 +91,14 @@ def _panel(frame: DataFrame, panel: str, position, label, detail, value) -> Data
                         value.cast("double").alias("value"))
 
 
+def _figures(frame: DataFrame, panels: dict[str, str], position, label, detail) -> DataFrame:
+    """Several figures of the same rows, each as a panel of its own."""
+    values = F.array(*[F.struct(F.lit(panel).alias("panel"), F.col(column).cast("double").alias("value"))
+                       for panel, column in panels.items()])
+    return frame.select(position.cast("int").alias("position"), label.cast("string").alias("label"),
+                        detail.cast("string").alias("detail"), F.inline(values)).select(*PANEL_COLUMNS)
+
+
 def dashboard_panels(df: DataFrame, selection: Selection | dict | None = None, seed: int = 42,
                      checkpoint: bool = True) -> dict[str, DataFrame]:
     """Every panel of the dashboard for one selection, keyed by panel name."""
@@ -151,6 +160,7 @@ def dashboard_panels(df: DataFrame, selection: Selection | dict | None = None, s
     panels["heatmap"] = heat.select("state_rank", "state_name", "crop", "value", F.when(
         F.col("value").isNotNull() & (hi > lo),
         round_half_away((F.col("value") - lo) / (hi - lo) * F.lit(100.0), 1)).otherwise(F.lit(0.0)).alias("intensity"))
+    panels["ph_distribution"] = ph_distribution(df, sel)
     # Nutrient radar: selected means scaled against the unfiltered bounds.
     bounds = cells.agg(*[x for _, c in NUTRIENT_AXES for x in (F.min(f"lo_{c}").alias(f"lo_{c}"),
                                                                 F.max(f"hi_{c}").alias(f"hi_{c}"))])
@@ -168,8 +178,7 @@ def dashboard_panels(df: DataFrame, selection: Selection | dict | None = None, s
         for i, (label, c) in enumerate(NUTRIENT_AXES)])))
     # The three scatter charts plot the same sampled rows (the draw depends
     # only on the seed and the row id), so one sample carries all measures.
-    sample = scatter_sample(df, sel, "rainfall_mm", 400, seed).select("id").join(
-        df.select("id", *SCATTER_MEASURES, "yield_kg_per_ha"), "id")
+    sample = sample_rows(df, sel, [*SCATTER_MEASURES, "yield_kg_per_ha"], 400, seed)
     panels["scatter"] = sample
     for x in SCATTER_MEASURES:
         panels[f"scatter_{x}"] = sample.select("id", F.col(x).alias("x"), F.col("yield_kg_per_ha").alias("y"))
@@ -201,9 +210,12 @@ def dashboard_refresh(df: DataFrame, selection: Selection | dict | None = None,
                F.col("total_area")),
         _panel(p["top_districts"], "top_districts", F.col("rank"), district_label("dist_name", "state_name"),
                F.col("dist_name"), F.col("avg_yield")),
-        _panel(p["state_map"], "state_map", F.lit(None), F.col("state_name"), F.col("top_crop"), F.col("avg_yield")),
-        _panel(p["heatmap"], "heatmap", F.col("state_rank"), F.col("state_name"), F.col("crop"),
-               F.col("intensity")),
+        _panel(p["ph_distribution"], "ph_distribution", F.lit(None), F.col("ph"), F.lit(None), F.col("n")),
+        _figures(p["state_map"], {"state_map": "avg_yield", "state_map_rainfall": "avg_rainfall",
+                                  "state_map_ph": "avg_ph", "state_map_records": "record_count"},
+                 F.lit(None), F.col("state_name"), F.col("top_crop")),
+        _figures(p["heatmap"], {"heatmap": "intensity", "heatmap_yield": "value"},
+                 F.col("state_rank"), F.col("state_name"), F.col("crop")),
         _panel(p["nutrients"], "nutrients", F.col("position"), F.col("axis"), F.lit(None), F.col("score")),
     ]
     scatter = p["scatter"].select("id", "yield_kg_per_ha", F.inline(F.array(*[

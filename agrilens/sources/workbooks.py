@@ -16,6 +16,7 @@ They are per-file helpers; Spark spreads the files over tasks:
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import re
@@ -162,6 +163,29 @@ def read_first_sheet(data: bytes) -> tuple[str, list[list]]:
         return first.get("name"), rows
 
 
+def file_stem(key) -> str:
+    """A file name for a group: its plain characters, and a digest that tells similar groups apart."""
+    if key is None:
+        return "none"
+    plain = re.sub(r"[^A-Za-z0-9]+", "-", str(key))[:60].strip("-")
+    return f"{plain or 'group'}-{hashlib.sha256(str(key).encode()).hexdigest()[:12]}"
+
+
+def sheet_header(rows: list[list]) -> list[str]:
+    """Column names from a sheet's first row: blank ones are named by place, repeated ones numbered."""
+    first = rows[0] if rows else []
+    names: dict[str, None] = {}
+    for i in range(max(map(len, rows), default=0)):
+        cell = first[i] if i < len(first) else None
+        base = name = str(cell) if cell is not None and str(cell).strip() else f"column_{i + 1}"
+        n = 1
+        while name in names:
+            n += 1
+            name = f"{base}_{n}"
+        names[name] = None
+    return list(names)
+
+
 def export_workbooks(df: DataFrame, out_dir: str, by: str = "state_name",
                      selection: Selection | dict | None = None, rows_per_file: int = 500_000) -> DataFrame:
     """Write the selected records as workbooks, one per group (more for big groups).
@@ -190,8 +214,7 @@ def export_workbooks(df: DataFrame, out_dir: str, by: str = "state_name",
         sheet["year"] = sheet["year"].astype("Int64")
         sheet = sheet.rename(columns=labels)
         sheet = sheet.astype(object).where(sheet.notna(), None)
-        name = re.sub(r"[^A-Za-z0-9._-]+", "_", str(key)) or "none"
-        path = os.path.join(out_dir, f"{name}-{part:04d}.xlsx")
+        path = os.path.join(out_dir, f"{file_stem(key)}-{part:04d}.xlsx")
         data = workbook_bytes(sheet)
         os.makedirs(out_dir, exist_ok=True)
         with open(path, "wb") as fh:
@@ -212,23 +235,19 @@ def workbook_headers(spark: SparkSession, folder: str) -> list[str]:
             out = []
             for path, content in zip(b["path"], b["content"]):
                 _, rows = read_first_sheet(bytes(content))
-                out.append((path, [None if h is None else str(h) for h in (rows[0] if rows else [])]))
+                out.append((path, sheet_header(rows)))
             yield pd.DataFrame(out, columns=["path", "header"])
 
-    found = files.mapInPandas(headers, "path string, header array<string>").orderBy("path").collect()
-    names: list[str] = []
-    for row in found:
-        for h in row["header"]:
-            if h is not None and h not in names:
-                names.append(h)
-    return names
+    found = (files.mapInPandas(headers, "path string, header array<string>")
+             .groupBy("header").agg(F.min("path").alias("path")).orderBy("path").collect())
+    return list(dict.fromkeys(h for row in found for h in row["header"]))
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """All workbooks of a folder, first sheet each, first row as header, as text columns.
 
-    Columns are the union of the headers; a file lacking a column gives
-    nulls there. ``source_file`` names each row's file and ``source_row``
+    Columns are the union of the headers (see ``sheet_header``); a file
+    lacking a column gives nulls there. ``source_file`` names each row's file and ``source_row``
     its sheet row.
     """
     names = workbook_headers(spark, folder)
@@ -241,12 +260,11 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
                 _, sheet = read_first_sheet(bytes(content))
                 if not sheet:
                     continue
-                header = [None if h is None else str(h) for h in sheet[0]]
+                header = sheet_header(sheet)
                 for r, values in enumerate(sheet[1:], start=2):
                     rec = {n: None for n in names}
                     for h, v in zip(header, values):
-                        if h is not None:
-                            rec[h] = None if v is None else str(v)
+                        rec[h] = None if v is None else str(v)
                     rec["source_file"], rec["source_row"] = path, r
                     out.append(rec)
             yield pd.DataFrame(out, columns=names + ["source_file", "source_row"])

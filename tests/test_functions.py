@@ -81,3 +81,11 @@ def test_decode_weather_payloads(spark):
     assert got[2] == (True, 19.8, 4.6, "Dense drizzle")
     for r in got[3:]:
         assert r == (False, None, None, None)
+
+
+def test_weather_text_must_be_one_json_object(spark):
+    # Made-up payloads: the first is sound, the others break the JSON syntax.
+    rows = [('{"current_weather": {"temperature": 1}} ',), ("{'current_weather': {'temperature': 1}}",),
+            ('{"current_weather": {"temperature": 1}} tail',), ('{"current_weather": {}}{}',), (None,)]
+    df = spark.createDataFrame(rows, "payload string").select(decode_payload("payload")["available"].alias("a"))
+    assert [r.a for r in df.collect()] == [True, False, False, False, False]

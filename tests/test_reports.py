@@ -110,3 +110,10 @@ def test_region_aliases_and_uncovered(spark):
                                  "id long, state_name string, crop string, yield_kg_per_ha double")
     cov = {r.name: (r.state_name, r.covered) for r in lk.region_coverage(maps, data).collect()}
     assert cov == {"Punjab": ("Punjab", True), "Odisha": ("Orissa", True), "Goa": (None, False)}
+
+
+def test_one_state_is_drawn_on_a_region(spark):
+    maps = spark.sql("SELECT 1L AS map_id, array(named_struct('properties', named_struct('name', 'Odisha', 'code', 'x')))"
+                     " AS features")
+    data = spark.createDataFrame([("Orissa",), ("Odisha",)], "state_name string")
+    assert [(r.name, r.state_name) for r in lk.region_coverage(maps, data).collect()] == [("Odisha", "Odisha")]
