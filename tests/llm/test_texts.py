@@ -154,3 +154,17 @@ def test_tagger_finds_numbers_side_by_side(spark):
     pairs = [f"see {a} {b} now" for a, b in zip(numbers[::2], numbers[1::2])]
     assert not any(map(personal.plain_spans, pairs))
     assert sum(len(s) == 2 for s in personal.tagged_spans(tagger, pairs)) >= 0.8 * len(pairs)
+
+
+def test_suffixes_sorted_in_parts_are_in_order():
+    from agrilens.llm.suffixes import sorted_directly
+
+    data = b"abab\0bababa\0aab\0"
+    text = np.frombuffer(data, np.uint8).astype(np.uint16) + 1
+    text[[4, 11, 15]] = 0
+    seeds = np.array([i for i in range(len(data)) if data[i]])
+    stop = np.array([data.index(b"\0", i) for i in seeds.tolist()])
+    for rows in (1, 3, 100):
+        order = sorted_directly(data, text, seeds, stop, rows)
+        found = [data[i:data.index(b"\0", i)] for i in order.tolist()]
+        assert found == sorted(found) and sorted(order.tolist()) == seeds.tolist()
