@@ -33,7 +33,7 @@ from agrilens.llm.common import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PUNCTUATION = ".,;:!?|&%$#*\"()"
-CACHED_WORDS, CACHED_LENGTH = 200_000, 40  # words kept by a task, and characters of the longest
+CACHED_WORDS, CACHED_LENGTH = 300_000, 40  # words a task keeps before they age, and characters of the longest
 GRID = 512
 ROWS = 1000  # documents whose tokens are held at a time
 
@@ -42,7 +42,9 @@ class WordIds(dict):
     """Token ids of words as little-endian bytes, filled on first use.
 
     The tokenizer splits at white space before anything else, so a text's
-    ids are those of its words in a row. The cache is emptied when full.
+    ids are those of its words in a row. Only what the tokenizer itself had
+    to split is kept. When the cache is full its words move to ``older``,
+    from where those still in use come back; the rest go at the next move.
     """
 
     def __init__(self, path: str):
@@ -50,20 +52,21 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.older: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(PUNCTUATION)
         if stem != word and stem.isalpha():  # letters and what follows them are separate tokens
-            found = self[stem] + self[word[len(stem):]]
-        elif stem.isascii() and not stem.islower() and stem.isalpha():
-            found = self[stem.lower()]
-        else:
-            found = self.ids(word)
+            return self[stem] + self[word[len(stem):]]
+        if stem.isascii() and not stem.islower() and stem.isalpha():
+            return self[stem.lower()]
+        found = self.older.get(word) or self.ids(word)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
