@@ -23,6 +23,7 @@ from agrilens.operators import rankings as rk
 from agrilens.operators import recommend as rc
 from agrilens.operators import selection as sel
 from agrilens.operators import trends as tr
+from agrilens.plans import batches as bt
 from agrilens.plans import dashboard as db
 from agrilens.plans import reports as rp
 from agrilens.schema import CLEAN_COLUMNS
@@ -470,6 +471,29 @@ def dashboard_refresh_job(spark, data_dir, selection=None):
     return db.dashboard_refresh(_crops(spark, data_dir), selection)
 
 
+def _written(spark, rows, name, table_dir=None):
+    """Write a result as a table in a fresh folder, unless one is named, and return the stored rows."""
+    path = table_dir or new_work_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def dashboard_cells_job(spark, data_dir, table_dir=None):
+    """Store the cells that repeated dashboard refreshes read instead of the records."""
+    return _written(spark, bt.dashboard_cells(_crops(spark, data_dir)), "dashboard-cells", table_dir)
+
+
+def state_dashboards_job(spark, data_dir, table_dir=None):
+    """Store the drill-down panels of every state."""
+    return _written(spark, bt.state_dashboards(_crops(spark, data_dir)), "state-dashboards", table_dir)
+
+
+def report_batch_job(spark, data_dir, table_dir=None):
+    """Fill and store every requested report."""
+    requests = read_table(spark, data_dir, "report_requests")
+    return _written(spark, bt.report_batch(requests, _crops(spark, data_dir)), "reports", table_dir)
+
+
 # Streams ---------------------------------------------------------------------------
 
 def _stream_paths(spark, name):
