@@ -376,14 +376,8 @@ def _bundle_dir(spark, data_dir):
 
 
 def _bundle(spark, data_dir):
-    """The saved bundle for these tables, trained and saved first if there is none yet."""
-    path = _bundle_dir(spark, data_dir)
-    try:
-        return rc.load_bundle(spark, path)
-    except rc.ModelBundleMissing:
-        bundle = rc.train_crop_models(_crops(spark, data_dir))
-        rc.save_bundle(bundle, path)
-        return rc.load_bundle(spark, path)
+    """The models saved for these tables; raises ``ModelBundleMissing`` before the training job has run."""
+    return rc.load_bundle(spark, _bundle_dir(spark, data_dir))
 
 
 def _requests(spark, data_dir):
@@ -432,7 +426,7 @@ def predict_crop_job(spark, data_dir):
 def predict_yield_job(spark, data_dir):
     bundle = _bundle(spark, data_dir)
     valid = rc.validate_inputs(_requests(spark, data_dir)).where("valid")
-    return rc.predict_yield(bundle, rc.predict_crop(bundle, valid), valid)
+    return rc.predict_yield(bundle, rc.with_predicted_crop(bundle, valid))
 
 
 def explain_recommendation_job(spark, data_dir, crop="rice"):
@@ -522,7 +516,6 @@ def message_stream_answers_job(spark, data_dir, sink=None, checkpoint=None):
 
 
 def recommendation_stream_job(spark, data_dir, sink=None, checkpoint=None):
-    _bundle(spark, data_dir)
     source = st.as_stream_source(table_path(data_dir, "recommendation_requests"))
     s, c = _stream_paths(spark, "recommendation-stream")
     return st.recommendation_stream(spark, source, st.table_schema(spark, source), _crops(spark, data_dir),
