@@ -150,8 +150,10 @@ def with_ids(clean: DataFrame) -> DataFrame:
 
     Rows are range-sorted on every column (a total order, since they are
     distinct), so the id a row gets does not change when a task is retried.
+    The year comes first, so each task writes files for few years only.
     """
-    ordered = clean.orderBy(*[F.col(c).asc_nulls_first() for c in CLEAN_COLUMNS])
+    order = ["year", *[c for c in CLEAN_COLUMNS if c != "year"]]
+    ordered = clean.orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return ordered.select(F.monotonically_increasing_id().alias("id"), *CLEAN_COLUMNS)
 
 

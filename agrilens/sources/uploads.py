@@ -66,7 +66,11 @@ def infer_types(text: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
 
 
 def read_uploaded_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read one upload (a CSV file or folder, or a folder of workbooks) with inferred types."""
+    """Read one upload (a CSV file or folder, or a folder of workbooks) with inferred types.
+
+    Rows of a CSV that end early lack their last fields; fields beyond the
+    header have no column and are not read.
+    """
     ext = extension(path)
     if ext in KNOWN_BUT_UNREADABLE:
         raise UploadError(f"{path}: legacy .xls workbooks are not supported; save the file as .xlsx or .csv")
@@ -74,7 +78,8 @@ def read_uploaded_table(spark: SparkSession, path: str) -> DataFrame:
         raise UploadError(f"{path}: unsupported file type {ext!r}; upload a .csv or .xlsx file")
     try:
         if ext == "csv":
-            text = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
+            # Quoted fields may hold line breaks, and rows may end early: their last fields are missing.
+            text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
             skip: tuple[str, ...] = ()
         else:
             text = read_workbooks(spark, path).drop("source_file", "source_row")
