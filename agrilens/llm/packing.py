@@ -33,7 +33,7 @@ from agrilens.llm.common import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PUNCTUATION = ".,;:!?|&%$#*\"()"
-CACHED_WORDS, CACHED_LENGTH = 300_000, 40  # words a task keeps before they age, and characters of the longest
+CACHED_WORDS, CACHED_LENGTH = 450_000, 40  # words a task keeps before they age, and characters of the longest
 GRID = 512
 ROWS = 1000  # documents whose tokens are held at a time
 
