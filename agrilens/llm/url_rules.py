@@ -2,10 +2,10 @@
 
 Explicit rules decide the pages they fit. Those decisions are labels: FP-
 growth finds the combinations of URL tokens that go with a block, and the
-combinations with enough support and confidence judge the pages that no
-explicit rule fits. Tokens on a large share of pages, such as a top-level
-domain, are left out: what is learned is about sites and their sections,
-not about half the web. Each combination is found through its rarest token.
+combinations with enough support, confidence and lift judge the pages that
+no explicit rule fits. A token that is on blocked and allowed pages alike
+has no lift, however common it is. Each combination is found through its
+rarest token.
 """
 
 from __future__ import annotations
@@ -49,45 +49,44 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFr
     """Token combinations (``tokens``) that go with a block.
 
     ``labelled`` has ``tokens`` and ``verdict``. A combination must be on a
-    share ``support`` of the pages and be blocked with ``confidence``; one
+    share ``support`` of the pages, be blocked with ``confidence``, and be
+    blocked more often than pages are on the whole (a lift above 1); one
     that contains another such combination is dropped.
     """
     items = F.when(F.col("verdict") == "block", F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
-    rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(F.array_sort("antecedent").alias("tokens"))
+    blocking = model.associationRules.where((F.col("consequent")[0] == BLOCKED) & (F.col("lift") > 1))
+    rules = blocking.select(F.array_sort("antecedent").alias("tokens"))
     shorter = rules.select(F.col("tokens").alias("part"))
     inside = (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
     return rules.join(shorter, inside, "left_anti")
 
 
-def without_common(labelled: DataFrame, share: float) -> DataFrame:
-    """Take the tokens on more than ``share`` of the pages out of ``tokens``: few, as a page has few tokens."""
-    most = labelled.count() * share
-    often = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") > most)
-    names = [r["token"] for r in often.collect()]
-    return labelled.withColumn("tokens", F.filter("tokens", lambda x: ~x.isin(names)))
-
-
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``url`` values whose ``tokens`` contain all tokens of a rule."""
+    """The distinct ``url`` values whose ``tokens`` contain all tokens of a rule.
+
+    The rules are few, as each needs its share of pages, and are broadcast: a
+    token of most URLs then fills no single task.
+    """
     words = urls.select("url", "tokens", F.explode("tokens").alias("token"))
     counts = words.groupBy("token").count()
     rarest = Window.partitionBy("rule").orderBy("count", "token")
     index = (rules.select(F.col("tokens").alias("rule"), F.explode("tokens").alias("token"))
              .join(counts, "token").withColumn("place", F.row_number().over(rarest)).where("place = 1")
              .select("token", "rule"))
-    return words.join(index, "token").where(F.size(F.array_except("rule", "tokens")) == 0).select("url").distinct()
+    met = words.join(F.broadcast(index), "token")
+    return met.where(F.size(F.array_except("rule", "tokens")) == 0).select("url").distinct()
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002, confidence: float = 0.9,
-               common: float = 0.2) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002, confidence: float = 0.9) -> DataFrame:
     """Allow or block every page.
 
     ``rules`` maps a host and path, such as ``example.com/en/``, to
     ``allow`` or ``block``. A rule fits its host and all subdomains if the
     page's path begins with the rule's; the longest decides. A page that no
     rule fits is blocked if a mined combination matches it, else allowed.
-    Tokens on more than a share ``common`` of the decided pages aren't mined.
+    Where all decided pages are blocked, nothing sets any of them apart, and
+    no combination is mined.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (or null) and
     ``verdict``. Null URLs and texts without ``://`` have an empty host and
@@ -100,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002,
     parts = parts.withColumn("verdict", verdict)
     tokens = parts.where("host != ''").select("url", "verdict", url_tokens().alias("tokens"))
     labelled = tokens.where("verdict is not null")
-    mined = mine_rules(without_common(labelled, common), support, confidence)
+    mined = mine_rules(labelled, support, confidence)
     blocked = matched(tokens.where("verdict is null"), mined).withColumn("mined", F.lit("block"))
     return parts.join(blocked, "url", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit("allow")).alias("verdict"))

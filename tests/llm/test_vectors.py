@@ -74,3 +74,11 @@ def test_mined_combination_blocks_the_same_site_elsewhere(spark):
     rules = {"com/": "allow", "bad.example.com/": "block"}
     rows = url_rules.judge_urls(pages, rules).where("rule is null").collect()
     assert {r.host for r in rows if r.verdict == "block"} == {"bad.example.org"}
+
+
+def test_common_tokens_are_mined_by_their_lift(spark):
+    urls = [f"http://s{i}.example.{'com' if i % 20 == 0 else 'net'}/en/" for i in range(400)]
+    other = ["http://new.example.net/de/", "http://new.example.org/en/"]
+    pages = spark.createDataFrame(list(enumerate(urls + other)), "page_id long, url string")
+    rows = url_rules.judge_urls(pages, {"com/": "allow", "net/en/": "block"}).where("rule is null").collect()
+    assert {r.host: r.verdict for r in rows} == {"new.example.net": "block", "new.example.org": "allow"}
