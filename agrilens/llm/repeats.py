@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from agrilens.llm.anchors import segments
 from agrilens.llm.common import key_runs, stored, text_slices, texts_of
+from agrilens.llm.shingles import range_hashes, word_bounds
 from agrilens.llm.suffixes import repeated_windows
 
 BLOCK_BYTES = 1 << 18
 FOUND = "row bigint, low int, high int"
+RESULTS = ["kept", "n_bytes", "n_removed", "n_spans"]
 
 
 def row_key() -> Column:
@@ -151,14 +153,67 @@ def remove_repeats(documents: DataFrame, length: int = 400, group_segments: int
     empty table gives an empty result. Other columns are kept; those with
     the names of results are replaced.
     """
-    results = ["kept", "n_bytes", "n_removed", "n_spans"]
-    documents = documents.drop(*results)
-    ranges = (repeated_ranges(documents, length, group_segments).groupBy("row")
-              .agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
+    documents = documents.drop(*RESULTS)
+    return cut_ranges(documents, repeated_ranges(documents, length, group_segments))
+
+
+def remove_passages(documents: DataFrame, words: int = 51, group_segments: int = 4096) -> DataFrame:
+    """Cut all passages of ``words`` words or more that occur more than once.
+
+    The same as ``remove_repeats``, but passages are measured in whole words
+    (see ``shingles``), and what stands between two of them stays. Passages
+    are equal if all their bytes are.
+    """
+    documents = documents.drop(*RESULTS)
+    near = repeated_ranges(documents, 2 * words - 1, group_segments)  # one byte a word and one between two
+    return cut_ranges(documents, repeated_words(documents, near, words))
+
+
+def repeated_words(documents: DataFrame, near: DataFrame, words: int) -> DataFrame:
+    """Byte ranges of the runs of ``words`` words that occur more than once.
+
+    Such a run lies within the ranges ``near``, so only the runs in there are
+    counted. Ranges that touch may repeat different places, which is why
+    their joint length says nothing.
+    """
+    per_row = near.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    texts = documents.select(row_key().alias("row"), "text").join(per_row, "row")
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
+            texts = texts_of(batch)
+            for part in text_slices(texts):
+                rows, ranges = (batch.column(c).slice(part.start, part.stop - part.start) for c in ("row", "ranges"))
+                data = [t.encode("utf-8", "replace") + b" " for t in texts[part]]
+                joined = np.frombuffer(b"".join(data), np.uint8)
+                begins = np.cumsum([0, *map(len, data)])
+                depth = np.zeros(len(joined), np.int64)
+                for at, (low, high) in zip(begins.tolist(), list_pairs(ranges)):
+                    np.add.at(depth, at + low, 1)
+                    np.add.at(depth, at + high, -1)
+                outside = np.append(0, np.cumsum(np.cumsum(depth) == 0))  # bytes before each that no range covers
+                start, end = word_bounds(joined)
+                low, high = start[:max(0, len(start) - words + 1)], end[words - 1:]
+                inside = outside[low] == outside[high]
+                low, high = low[inside], high[inside]
+                text = np.searchsorted(begins, low, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [rows.take(pa.array(text)), pa.array((low - begins[text]).astype(np.int32)),
+                     pa.array((high - begins[text]).astype(np.int32)),
+                     pa.array(range_hashes(joined, low, high).view(np.int64))], ["row", "low", "high", "content"])
+
+    found = stored(texts.mapInArrow(runs, FOUND + ", content bigint"), "word-runs")
+    often = found.groupBy("content").count().where("count > 1")
+    return found.join(often, "content", "left_semi").select("row", "low", "high")
+
+
+def cut_ranges(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``documents`` without the byte ranges ``found`` (``row``, ``low``, ``high``), and the result columns."""
+    ranges = found.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     keyed = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("others"), "text",
                              row_key().alias("row")).join(ranges, "row", "left").drop("row")
     schema = keyed.drop("ranges").select(
-        "others", "text", F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in results[1:]]).schema
+        "others", "text", F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in RESULTS[1:]]).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -173,7 +228,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, group_segments: int
 
     cleaned = keyed.mapInArrow(cut, schema)
     return cleaned.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in documents.columns],
-                          *results)
+                          *RESULTS)
 
 
 def list_pairs(column: pa.ListArray) -> Iterator[np.ndarray | None]:

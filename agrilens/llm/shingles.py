@@ -18,7 +18,7 @@ BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 _word_byte = np.zeros(256, bool)
-_word_byte[[*b"0123456789_abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
+_word_byte[[*b"0123456789_ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -39,18 +39,25 @@ def inverse(base: int) -> int:
     return pow(base, -1, 1 << 64)
 
 
+def word_bounds(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some UTF-8 bytes start and end."""
+    edge = np.flatnonzero(np.diff(_word_byte[joined], prepend=False, append=False))
+    return edge[::2], edge[1::2]
+
+
+def range_hashes(joined: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end."""
+    sums = np.zeros(len(joined) + 1, np.uint64)
+    np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(joined)), out=sums[1:])
+    return mixed((sums[end] - sums[start]) * powers(inverse(BASE), len(joined) + 1)[start])
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and for each text the index of its first word (and the end)."""
     data = [t.lower().encode("utf-8", "replace") + b" " for t in texts]
     joined = np.frombuffer(b"".join(data), np.uint8)
-    ends = np.cumsum([len(d) for d in data])
-    inside = _word_byte[joined]
-    edge = np.flatnonzero(np.diff(inside, prepend=False))
-    start, end = edge[::2], edge[1::2]
-    sums = np.zeros(len(joined) + 1, np.uint64)
-    np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(joined)), out=sums[1:])
-    words = mixed((sums[end] - sums[start]) * powers(inverse(BASE), len(joined) + 1)[start])
-    return words, np.concatenate([[0], np.searchsorted(start, ends)])
+    start, end = word_bounds(joined)
+    return range_hashes(joined, start, end), np.concatenate([[0], np.searchsorted(start, np.cumsum([len(d) for d in data]))])
 
 
 def shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:

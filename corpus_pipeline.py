@@ -29,14 +29,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 400 bytes or more that occur twice; half a character at an edge goes too."""
+    """Cut the passages of more than 50 words that occur twice."""
 
     @F.pandas_udf("string")
     def decoded(kept):
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
+        return kept.map(lambda b: b.decode("utf-8"))
 
     text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
-    return with_text(repeats.remove_repeats(docs), text).select(*docs.columns)
+    return with_text(repeats.remove_passages(docs, words=51), text).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from agrilens.llm import near_texts, packing, personal, pieces, quality, repeats, sharding
 from agrilens.llm.jobs import tokenizer_file
 
@@ -168,3 +169,24 @@ def test_suffixes_sorted_in_parts_are_in_order():
         order = sorted_directly(data, text, seeds, stop, rows)
         found = [data[i:data.index(b"\0", i)] for i in order.tolist()]
         assert found == sorted(found) and sorted(order.tolist()) == seeds.tolist()
+
+
+def test_passages_are_cut_by_their_words(spark):
+    rng = random.Random(6)
+    long, short, other = (words(rng, n) for n in (51, 50, 30))
+    own = [words(rng, 40) for _ in range(6)]
+    rows = [f"{own[0]} {long} {own[1]}", f"{own[2]}, {long}. {own[3]}", f"{own[4]}; {short}! {other}", f"{short}? {own[5]}", other]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_passages(frame).collect()}
+    assert len(long) < 400 and kept == {i: t.replace(long, "") for i, t in enumerate(rows)}
+    assert repeats.remove_passages(frame.limit(0)).count() == 0
+
+
+def test_pipeline_cuts_short_passages(spark):
+    rng = random.Random(7)
+    passage = words(rng, 60)
+    rows = [(i, f"{words(rng, 50)}. {passage}. {words(rng, 50)}", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert len(passage) < 400 and {r.text for r in found} == {t.replace(passage, "") for _, t, _ in rows}
+    assert all(r.n_chars == len(r.text) for r in found)
