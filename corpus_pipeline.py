@@ -23,9 +23,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_texts.near_texts(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Rows with the same id and text count as one. Documents without an id get
+    a number from their text, above all usual ids.
+    """
+    number = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    numbered = docs.withColumn("number", F.coalesce(F.col("doc_id").cast("long"), number))
+    groups = (near_texts.near_texts(numbered.select(F.col("number").alias("doc_id"), "text"))
+              .where("doc_id = class_id").select(F.col("doc_id").alias("number")).distinct())
+    kept = numbered.join(groups, "number", "left_semi").dropDuplicates(["number", "text"])
+    return kept.select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -190,3 +190,12 @@ def test_pipeline_cuts_short_passages(spark):
     found = corpus_pipeline.cut_repeats(spark, docs, "").collect()
     assert len(passage) < 400 and {r.text for r in found} == {t.replace(passage, "") for _, t, _ in rows}
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (words(rng, 120) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (3, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == sorted([(1, a), (None, b), (None, c), (3, d)], key=lambda r: r[1])
