@@ -199,3 +199,12 @@ def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=lambda r: r[1]) == sorted([(1, a), (None, b), (None, c), (3, d)], key=lambda r: r[1])
+
+
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Made-up contact data.
+    cases = {"at 1.2.3.4.john@x.com now": "at [email] now", "+14155550123@sms.example.com": "[email]",
+             "a@x.com b@x.com": "[email] [email]", "none": "none", None: None}
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal.mask_personal_data(personal.find_personal_data(rows, None)).collect()}
+    assert masked == dict(enumerate(cases.values()))
