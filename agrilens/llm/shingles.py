@@ -1,14 +1,17 @@
 """Word shingles of texts, hashed without a loop over words.
 
 A word is a run of letters, digits, underscores and characters outside
-ASCII, in lower case. A shingle is a run of ``width`` words; a text with
-fewer words is one shingle. All texts of a batch are hashed together on
+ASCII but for spaces and punctuation, in lower case. In scripts that put no
+spaces between words, such as Chinese or Thai, each character is a word. A
+shingle is a run of ``width`` words; a text with fewer words is one shingle. All texts of a batch are hashed together on
 their bytes: the bytes' running polynomial sum gives every word's hash.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -17,6 +20,14 @@ from agrilens.llm.common import text_slices
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
+GAP, PART, WHOLE = range(3)
+#: Han, kana, Thai, Lao, Myanmar, Khmer, Tai, Balinese, Javanese and Yi characters.
+UNSPACED = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+    (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA000, 0xA4CF),
+    (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+]
+
 _word_byte = np.zeros(256, bool)
 _word_byte[[*b"0123456789_ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
 
@@ -39,10 +50,37 @@ def inverse(base: int) -> int:
     return pow(base, -1, 1 << 64)
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """For every character outside ASCII: GAP between words, PART of a word, or WHOLE word."""
+    kinds = np.full(0x110000, PART, np.uint8)
+    for low, high in UNSPACED:
+        kinds[low:high + 1] = WHOLE
+    for code in range(128, 0x20000):  # none follow
+        category = unicodedata.category(chr(code))
+        if category[0] in "ZP" or category == "Cc" or code == 0x200B:
+            kinds[code] = GAP
+    return kinds
+
+
 def word_bounds(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of some UTF-8 bytes start and end."""
-    edge = np.flatnonzero(np.diff(_word_byte[joined], prepend=False, append=False))
-    return edge[::2], edge[1::2]
+    inside = np.append(_word_byte[joined], False)
+    cut = np.zeros(len(inside), bool)  # word ends here even if another follows at once
+    lead = np.flatnonzero(joined >= 0xC0)
+    if len(lead):
+        first, *others = (joined.take(lead + k, mode="clip").astype(np.int32) for k in range(4))
+        b, c, d = (x & 0x3F for x in others)
+        size = 2 + (first >= 0xE0) + (first >= 0xF0)
+        code = np.choose(size - 2, [(first & 0x1F) << 6 | b, (first & 0x0F) << 12 | b << 6 | c,
+                                    (first & 0x07) << 18 | b << 12 | c << 6 | d])
+        kind = character_kinds()[code]
+        for k in range(4):
+            inside[lead[(kind == GAP) & (k < size)] + k] = False
+        whole = kind == WHOLE
+        cut[lead[whole]] = cut[(lead + size)[whole]] = True
+    before = np.append(False, inside[:-1])
+    return np.flatnonzero(inside & (cut | ~before)), np.flatnonzero(before & (cut | ~inside))
 
 
 def range_hashes(joined: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

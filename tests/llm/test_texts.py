@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from agrilens.llm import near_texts, packing, personal, pieces, quality, repeats, sharding
 from agrilens.llm.jobs import tokenizer_file
+from agrilens.llm.shingles import word_bounds
 
 SCHEMA = "doc_id long, text string, row long, size int, score string"  # names that results or helpers use
 
@@ -208,3 +209,18 @@ def test_overlapping_personal_data_is_masked_whole(spark):
     rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     masked = {r.doc_id: r.text for r in personal.mask_personal_data(personal.find_personal_data(rows, None)).collect()}
     assert masked == dict(enumerate(cases.values()))
+
+
+def test_words_of_all_scripts():
+    text = "Été l’eau «x_1» 東京、ab京 ไทย　हिन्दी😀 ｅｎｄ。"
+    data = text.encode()
+    found = [data[a:b].decode() for a, b in zip(*word_bounds(np.frombuffer(data, np.uint8)))]
+    assert found == ["Été", "l", "eau", "x_1", "東", "京", "ab", "京", "ไ", "ท", "ย", "हिन्दी😀", "ｅｎｄ"]
+
+
+def test_near_copies_without_spaces_are_linked(spark):
+    rng = random.Random(9)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200))
+    rows = [(1, text), (2, text[:100] + "あ" + text[101:]), (3, text[::-1])]
+    found = near_texts.near_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {1: 1, 2: 1, 3: 3}
