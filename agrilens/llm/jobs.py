@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.llm import near_texts, near_vectors, nearest, packing, personal, pieces, quality, repeats, sharding, url_rules
+from agrilens.llm import (near_texts, near_vectors, nearest, packing, personal, pieces, quality, repeats, resampling, sharding,
+                          url_rules)
 from agrilens.session import read_table
 
 
@@ -86,3 +87,8 @@ def find_personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count_of(kind) for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("plain"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
+
+
+def resample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark texts first."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
