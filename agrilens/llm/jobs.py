@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.llm import (near_texts, near_vectors, nearest, packing, personal, pieces, quality, repeats, resampling, sharding,
-                          url_rules)
+from agrilens.llm import (language_model, near_texts, near_vectors, nearest, packing, personal, pieces, quality, repeats,
+                          resampling, sharding, url_rules)
 from agrilens.session import read_table
 
 
@@ -92,3 +92,10 @@ def find_personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a tenth of the documents, those most like the benchmark texts first."""
     return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def score_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model; a fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
