@@ -35,7 +35,7 @@ END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and so for
 COMMON_WORDS, COMMON_BYTES = 1 << 18, 64  # words whose counts every task knows, and bytes of the longest
 SEGMENT = 1 << 20  # entries of a filter segment, about
 HELD = 1 << 21  # entries that a task counts before it passes them on
-PART_BYTES = 128 << 20  # of the filter, in the memory of a task
+PART_BYTES = 64 << 20  # of the filter, in the memory of a task
 
 #: Counts at which levels 1, 2, ... begin: 1, 2, 3, 4, 6, 8, 12, ... (powers of 1.5, rounded up).
 BOUNDS = np.unique(np.ceil(1.5 ** np.arange(100))).astype(np.int64)
@@ -91,7 +91,7 @@ class Tokens:
 
 
 def tokens_of(column: pa.Array) -> Iterator[Tokens]:
-    for words in words_of(column, CLASSES):
+    for words in words_of(column, CLASSES, 1 << 22):
         number, examples, hashes = intern(words.data, words.start, words.end)
         data = words.data.tobytes()
         spelled = [data[a:b] for a, b in zip(words.start[examples].tolist(), words.end[examples].tolist())]
@@ -208,19 +208,20 @@ class FilterPart:
         return found
 
 
-def filter_parts(segments: DataFrame, bits: int, part_bytes: int) -> Iterator[FilterPart]:
-    """The filter in parts of at most ``part_bytes`` (or one segment)."""
-    sizes = np.zeros(1 << bits, np.int64)
-    for r in segments.select("segment", "size").collect():
-        sizes[r["segment"]] = r["size"]
-    at = 0
+def part_bounds(sizes: np.ndarray, part_bytes: int) -> list[tuple[int, int]]:
+    """Runs of segments that take at most ``part_bytes`` (or are one segment)."""
+    bounds, at = [], 0
     while at < len(sizes):
-        total = np.cumsum(sizes[at:])
-        to = at + max(1, int(np.searchsorted(total, part_bytes // 8, side="right")))
-        table = segments.where(F.col("segment").between(at, to - 1)).select("segment", "filter").toArrow().sort_by("segment")
-        held = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(b.as_buffer(), np.uint64) for b in table["filter"])])
-        yield FilterPart(bits, at, np.concatenate([[0], total[:to - at]]), held)
+        to = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), part_bytes // 8, side="right")))
+        bounds.append((at, to))
         at = to
+    return bounds
+
+
+def load_part(segments: DataFrame, bits: int, sizes: np.ndarray, at: int, to: int) -> FilterPart:
+    table = segments.where(F.col("segment").between(at, to - 1)).select("segment", "filter").toArrow().sort_by("segment")
+    held = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(b.as_buffer(), np.uint64) for b in table["filter"])])
+    return FilterPart(bits, at, np.concatenate([[0], np.cumsum(sizes[at:to])]), held)
 
 
 # Scores ------------------------------------------------------------------------
@@ -331,16 +332,17 @@ def score_texts(documents: DataFrame, learn: Column, part_bytes: int = PART_BYTE
 
     common = context.broadcast(known)
     found = texts.select("doc_id", "text", F.lit(None).cast("binary").alias("levels"))
-    parts = filter_parts(segments, bits, part_bytes)
-    part = next(parts)
-    for following in parts:
-        sent = context.broadcast(part)
-        found = stored(add_levels(found, sent), "levels")
-        sent.unpersist()
-        part = following
-    sent = context.broadcast(part)
-    scored = stored(add_scores(found, sent, smoothing, common).withColumn("row", F.monotonically_increasing_id()), "scores")
-    sent.unpersist()
+    sizes = np.zeros(1 << bits, np.int64)
+    for r in segments.select("segment", "size").collect():
+        sizes[r["segment"]] = r["size"]
+    *earlier, last = part_bounds(sizes, part_bytes)
+    for at, to in earlier:
+        part = context.broadcast(load_part(segments, bits, sizes, at, to))
+        found = stored(add_levels(found, part), "levels")
+        part.destroy()
+    part = context.broadcast(load_part(segments, bits, sizes, *last))
+    scored = stored(add_scores(found, part, smoothing, common).withColumn("row", F.monotonically_increasing_id()), "scores")
+    part.destroy()
 
     chance = (F.col("learned") + 0.5) / (tokens + 0.5 * (different + 1))
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.where(~is_common), "word")
