@@ -35,7 +35,7 @@ from agrilens.streaming import jobs as st
 
 # Search text used by the search box job when none is given.
 DEFAULT_SEARCH = "an"
-# Crops compared when none are named: the pair of the assistant's example question.
+# Crops compared when none are named.
 COMPARE_A, COMPARE_B = "rice", "cotton"
 
 
@@ -341,20 +341,26 @@ def classify_intent_job(spark, data_dir):
     return _tagged(spark, data_dir).select("message_id", "intent", "crops", "states")
 
 
+def _answered(spark, data_dir, answer):
+    """Tag and answer the stored messages from one reading of the crop table."""
+    lookups = msg.MessageLookups(_crops(spark, data_dir))
+    return answer(msg.tag_messages(_messages(spark, data_dir), lookups), lookups)
+
+
 def answer_best_crop_job(spark, data_dir):
-    return msg.answer_best_crop(_tagged(spark, data_dir), _crops(spark, data_dir))
+    return _answered(spark, data_dir, msg.answer_best_crop)
 
 
 def answer_compare_job(spark, data_dir):
-    return msg.answer_compare(_tagged(spark, data_dir), _crops(spark, data_dir))
+    return _answered(spark, data_dir, msg.answer_compare)
 
 
 def answer_top_states_job(spark, data_dir):
-    return msg.answer_top_states(_tagged(spark, data_dir), _crops(spark, data_dir))
+    return _answered(spark, data_dir, msg.answer_top_states)
 
 
 def answer_yield_stats_job(spark, data_dir):
-    return msg.answer_yield_stats(_tagged(spark, data_dir), _crops(spark, data_dir))
+    return _answered(spark, data_dir, msg.answer_yield_stats)
 
 
 def answer_show_data_job(spark, data_dir):
@@ -454,6 +460,11 @@ def summary_report_job(spark, data_dir, selection=None):
     return rp.summary_report(_crops(spark, data_dir), selection)
 
 
+def report_caption_job(spark, data_dir):
+    """Caption texts and stamps of every requested report."""
+    return rp.report_captions(read_table(spark, data_dir, "report_requests"))
+
+
 def chart_series_json_job(spark, data_dir, selection=None, out_dir=None):
     """The yearly series document; also written as a JSON text file."""
     payload = rp.chart_series(_crops(spark, data_dir), selection)
@@ -508,6 +519,20 @@ def crop_csv_stream_ingest_job(spark, data_dir, sink=None, checkpoint=None):
     return st.crop_csv_stream_ingest(spark, source, schema, sink or s, checkpoint or c)
 
 
+def dashboard_cells_stream_job(spark, data_dir, sink=None, checkpoint=None):
+    source = st.as_stream_source(table_path(data_dir, "crop_csv"))
+    schema = st.text_schema(st.table_schema(spark, source).fieldNames())
+    s, c = _stream_paths(spark, "dashboard-cells-stream")
+    return st.dashboard_cells_stream(spark, source, schema, _crops(spark, data_dir), sink or s, checkpoint or c)
+
+
+def assistant_usage_stream_job(spark, data_dir, sink=None, checkpoint=None):
+    source = st.as_stream_source(table_path(data_dir, "chat_redeliveries"))
+    s, c = _stream_paths(spark, "assistant-usage-stream")
+    return st.assistant_usage_stream(spark, source, st.table_schema(spark, source), _crops(spark, data_dir),
+                                     sink or s, checkpoint or c)
+
+
 def message_stream_answers_job(spark, data_dir, sink=None, checkpoint=None):
     source = st.as_stream_source(table_path(data_dir, "chat_messages"))
     s, c = _stream_paths(spark, "message-stream")

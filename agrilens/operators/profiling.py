@@ -362,10 +362,10 @@ def histograms(table: DataFrame, bins: int = 10, max_columns: int = 6) -> DataFr
              .otherwise(guess))
     counts = (long.where(F.col("name").isin(charted))
               .groupBy("name", fixed.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    steps = {n: (bounds[n][1] - bounds[n][0]) / bins for n in charted}
     frame = literal_frame(
         spark,
-        [(n, i, bounds[n][0] + i * (bounds[n][1] - bounds[n][0]) / bins,
-          bounds[n][0] + (i + 1) * (bounds[n][1] - bounds[n][0]) / bins) for n in charted for i in range(bins)],
+        [(n, i, bounds[n][0] + i * steps[n], bounds[n][0] + (i + 1) * steps[n]) for n in charted for i in range(bins)],
         "name string, bin int, bin_lo double, bin_hi double")
     return (frame.join(counts, ["name", "bin"], "left")
             .select("name", "bin", "bin_lo", "bin_hi", F.coalesce("count", F.lit(0)).cast("long").alias("count")))

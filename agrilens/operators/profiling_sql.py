@@ -134,8 +134,8 @@ c AS (SELECT name, CAST(CASE WHEN lo + guess * step > value THEN guess - 1
                               WHEN guess < {bins - 1} AND lo + (guess + 1) * step <= value THEN guess + 1
                               ELSE guess END AS INTEGER) AS bin, count(*) AS n
       FROM g GROUP BY ALL)
-SELECT b.name, CAST(r.i AS INTEGER) AS bin, b.lo + r.i * (b.hi - b.lo) / {bins} AS bin_lo,
-       b.lo + (r.i + 1) * (b.hi - b.lo) / {bins} AS bin_hi, coalesce(c.n, 0) AS count
+SELECT b.name, CAST(r.i AS INTEGER) AS bin, b.lo + r.i * b.step AS bin_lo,
+       b.lo + (r.i + 1) * b.step AS bin_hi, coalesce(c.n, 0) AS count
 FROM b CROSS JOIN (SELECT range AS i FROM range({bins})) r
 LEFT JOIN c ON c.name = b.name AND c.bin = r.i
 """

@@ -33,6 +33,13 @@ def dashboard_cells(df: DataFrame) -> DataFrame:
     return df.groupBy(*CELL_KEYS).agg(*aggs)
 
 
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """One cell per year, state, district and crop from several, as if made from all their records."""
+    merged = {"_min": F.min, "_max": F.max}
+    values = [c for c in cells.columns if c not in CELL_KEYS]
+    return cells.groupBy(*CELL_KEYS).agg(*[merged.get(c[-4:], F.sum)(c).alias(c) for c in values])
+
+
 DASHBOARD_CELLS_SQL = f"""
 SELECT {", ".join(CELL_KEYS)}, count(*) AS record_count, sum(area_ha) AS total_area,
        {", ".join(f"sum({m}) AS {m}_sum, count({m}) AS {m}_count" for m in [*CLIMATE, *BOUNDED])},

@@ -106,23 +106,29 @@ def write_chart_series(payload: DataFrame, path: str) -> None:
 
 # Filter labels of a report caption, in display order.
 CAPTION_LABELS = [("year", "Year"), ("crop", "Crop"), ("state", "State"), ("district", "District")]
-NO_FILTER_TEXT = "Every record"
+NO_FILTER_CAPTION = "Every record"
 
 
-def report_caption(spark, selection: Selection | dict | None, at) -> DataFrame:
-    """One row describing a report: active filters, file stamp and display time.
+def report_captions(requests: DataFrame) -> DataFrame:
+    """The active filters of every requested report as text, with stamps for its caption and file name.
 
-    ``filters`` joins the non-empty selection lists as 'Label: a, b' with
-    ' · ', or says that no filter applies; ``stamp`` is yyyyMMdd for file
-    names and ``generated`` a display time, both taken from ``at`` (a
-    timestamp the caller passes, so reruns of one report agree).
+    A filter text is shown as it was sent; a null, empty or 'all' one is
+    left out. ``filters`` is null when none remains, where ``caption`` says
+    so in words. Both stamps are the request's own time in UTC, so a report
+    that is made again gets the same ones.
     """
-    from agrilens.operators.selection import as_selection
-
-    sel = as_selection(selection)
-    parts = [f"{label}: {', '.join(str(v) for v in sel.values(dim))}"
-             for dim, label in CAPTION_LABELS if sel.values(dim)]
-    text = " · ".join(parts) if parts else NO_FILTER_TEXT
-    ts = F.lit(at).cast("timestamp")
-    return spark.range(1).select(F.lit(text).alias("filters"), F.date_format(ts, "yyyyMMdd").alias("stamp"),
-                                 F.date_format(ts, "dd MMM yyyy, HH:mm").alias("generated"))
+    shown = [F.when((F.col(d) != "") & (F.lower(d) != "all"), F.concat(F.lit(f"{label}: "), d)) for d, label in CAPTION_LABELS]
+    filters = F.nullif(F.concat_ws(" \u00b7 ", *shown), F.lit(""))
+    at = F.to_utc_timestamp("requested_at", F.current_timezone())
+    return requests.select("report_id", filters.alias("filters"), F.coalesce(filters, F.lit(NO_FILTER_CAPTION)).alias("caption"),
+                           F.date_format(at, "yyyyMMdd").alias("file_stamp"),
+                           F.date_format(at, "dd MMM yyyy, HH:mm").alias("generated"))
+
+
+REPORT_CAPTIONS_SQL = f"""
+SELECT report_id, filters, coalesce(filters, '{NO_FILTER_CAPTION}') AS caption,
+       strftime(requested_at, '%Y%m%d') AS file_stamp, strftime(requested_at, '%d %b %Y, %H:%M') AS generated
+FROM (SELECT *, nullif(concat_ws(' \u00b7 ', {", ".join(
+    f"CASE WHEN {d} <> '' AND lower({d}) <> 'all' THEN '{label}: ' || {d} END" for d, label in CAPTION_LABELS)}), '') AS filters
+      FROM report_requests)
+"""

@@ -92,8 +92,10 @@ def _as_double(c: Column) -> Column:
 
 
 def _as_integer(c: Column, dtype: str) -> Column:
+    """Digits directly, so that long codes keep every one; other spellings of whole numbers (``1e3``) through a double."""
     value = _as_double(c)
-    return F.when(value == F.floor(value), value.try_cast(dtype))
+    digits = F.when(F.trim(c).rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_replace(F.trim(c), r"\..*", "").try_cast(dtype))
+    return F.coalesce(digits, F.when(value == F.floor(value), value.try_cast(dtype)))
 
 
 def parse_fields(bound: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def _parsed(name: str) -> str:
     dbl = f"CASE WHEN isnan({dbl}) THEN NULL ELSE {dbl} END"
     if name in INTEGER_COLUMNS:
         typ = "INTEGER" if INTEGER_COLUMNS[name] == "int" else "BIGINT"
-        return f"CASE WHEN {dbl} = floor({dbl}) THEN TRY_CAST({dbl} AS {typ}) END"
+        return (f"CASE WHEN regexp_full_match(trim({raw}), '[+-]?[0-9]+') THEN TRY_CAST(trim({raw}) AS {typ}) "
+                f"WHEN {dbl} = floor({dbl}) THEN TRY_CAST({dbl} AS {typ}) END")
     if name in TEXT_COLUMNS:
         stripped = f"regexp_replace({raw}, '^{_WS}+|{_WS}+$', '', 'g')"
         return f"lower({stripped})" if name == "crop" else stripped

@@ -9,6 +9,7 @@ same checkpoint neither loses nor repeats output:
 * jobs that call batch operators per micro-batch use ``foreachBatch`` and
   overwrite one folder per batch id, so a replayed batch replaces its own
   earlier attempt instead of adding to it;
+* stored aggregates take each batch's changes once (see ``merged``);
 * repeated rows are dropped with streaming ``dropDuplicates`` whose state
   (the keys seen so far) lives in the checkpoint; on a cluster use the
   RocksDB state store so that state spills to local disk.
@@ -23,14 +24,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrilens.operators import messages as msg
 from agrilens.operators import recommend as rc
 from agrilens.operators.rankings import best_locations
+from agrilens.plans.batches import dashboard_cells, merge_cells
 from agrilens.schema import CLEAN_COLUMNS
+from agrilens.session import literal_frame
 from agrilens.sources import crop_csv as csv
 from agrilens.sources.weather import decode_weather
+from agrilens.streaming.merged import MergedTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -92,20 +97,41 @@ def weather_stream_decode(spark: SparkSession, source: str, schema: T.StructType
 
 # Raw crop drops -----------------------------------------------------------------
 
+def fresh_crop_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned rows of a stream of drops, each distinct row once across the whole stream.
+
+    The state holds a SHA-256 of every row accepted so far (all parsed
+    columns, season included), so a row equal to one of an earlier drop is
+    dropped.
+    """
+    parsed = csv.valid_rows(csv.parse_fields(csv.bind_columns(raw)))
+    fields = [F.col(f.name) + F.lit(0.0) if f.dataType == T.DoubleType() else F.col(f.name)  # -0.0 equals 0.0
+              for f in parsed.schema.fields]
+    content = F.to_json(F.struct(*[c.alias(name) for c, name in zip(fields, parsed.columns)]))
+    return parsed.withColumn("content", F.unhex(F.sha2(content, 256))).dropDuplicates(["content"]).select(*CLEAN_COLUMNS)
+
+
 def crop_csv_stream_ingest(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
                            files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Clean rows as drops arrive, keep each distinct row once across the stream, append.
+    """Clean rows as drops arrive, keep each distinct row once across the stream, append."""
+    use_rocksdb_state(spark)
+    run_available(fresh_crop_rows(read_stream(spark, source, schema, files_per_batch, fmt)), sink, checkpoint)
+    return spark.read.parquet(sink).select(*CLEAN_COLUMNS)
+
+
+def dashboard_cells_stream(spark: SparkSession, source: str, schema: T.StructType, crop_data: DataFrame, sink: str,
+                           checkpoint: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Keep the dashboard cells at ``sink`` current while drops arrive.
 
-    Rows are parsed and validated per micro-batch; ``dropDuplicates`` on all
-    parsed columns (season included) keeps the rows seen so far in state,
-    so a row equal to one accepted in an earlier drop is dropped.
+    The records of ``crop_data`` are read once, when there are no cells yet;
+    after that each batch adds its own cells.
     """
     use_rocksdb_state(spark)
-    raw = read_stream(spark, source, schema, files_per_batch, fmt)
-    parsed = csv.valid_rows(csv.parse_fields(csv.bind_columns(raw)))
-    fresh = parsed.dropDuplicates(csv.DEDUP_COLUMNS).select(*CLEAN_COLUMNS)
-    run_available(fresh, sink, checkpoint)
-    return spark.read.parquet(sink).select(*CLEAN_COLUMNS)
+    cells = MergedTable(spark, sink, merge_cells)
+    cells.start(lambda: dashboard_cells(crop_data))
+    fresh = fresh_crop_rows(read_stream(spark, source, schema, files_per_batch, fmt))
+    run_available(fresh, sink, checkpoint, lambda batch, n: cells.add(dashboard_cells(batch), n))
+    return cells.read()
 
 
 # Assistant messages -----------------------------------------------------------------
@@ -119,12 +145,57 @@ def message_stream_answers(spark: SparkSession, source: str, schema: T.StructTyp
     once before the stream starts.
     """
     use_rocksdb_state(spark)
-    lookups = msg.MessageLookups(crop_data).materialize()
+    lookups = msg.MessageLookups(crop_data)
     fresh = read_stream(spark, source, schema, files_per_batch).dropDuplicates(["message_id"])
     run_available(fresh, sink, checkpoint, _batch_writer(sink, lambda b: msg.answer_messages(b, lookups)))
     return read_batches(spark, sink, msg.ANSWER_COLUMNS)
 
 
+def usage_events(messages: DataFrame, lookups: msg.MessageLookups) -> DataFrame:
+    """Two events per delivery: the message, and its user in that month and intent.
+
+    The ``event`` of a repeated delivery is one that came before, however
+    late it is; so is that of a user's second message of the kind.
+    """
+    text, error = msg.checked_text("text")
+    crops, states = lookups.vocab()
+    checked = messages.select("message_id", "user_id", "sent_at", text.alias("text"), error.alias("error"),
+                              crops.alias("_crops"), states.alias("_states"))
+    found = checked.withColumns(dict(zip(("crops", "states"), msg.named_entities())))
+    intent = F.when(F.col("error").isNull(), msg.intent_column(F.col("text"), F.col("crops"), F.col("states")))
+    month = F.date_format(F.to_utc_timestamp("sent_at", F.current_timezone()), "yyyy-MM")
+    kinds = found.select("message_id", "user_id", month.alias("month"), F.coalesce(intent, F.lit("rejected")).alias("intent"))
+    return kinds.select("month", "intent", F.explode(F.array(
+        F.struct(F.lit("message").alias("of"), F.col("message_id").cast("string").alias("event")),
+        F.struct(F.lit("user").alias("of"), F.concat_ws("/", "month", "intent", "user_id").alias("event")))).alias("e")
+    ).select("month", "intent", "e.*")
+
+
+def count_usage(events: DataFrame) -> DataFrame:
+    return events.groupBy("month", "intent").agg(F.count_if(F.col("of") == "message").alias("messages"),
+                                                 F.count_if(F.col("of") == "user").alias("users"))
+
+
+def add_usage(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("month", "intent").agg(F.sum("messages").alias("messages"), F.sum("users").alias("users"))
+
+
+def assistant_usage_stream(spark: SparkSession, source: str, schema: T.StructType, crop_data: DataFrame, sink: str,
+                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Count messages and their distinct users per month and intent while messages arrive.
+
+    The state holds all messages and all users per month and intent seen so
+    far, without an end, so that a delivery months later changes nothing.
+    """
+    use_rocksdb_state(spark)
+    counts = MergedTable(spark, sink, add_usage)
+    events = usage_events(read_stream(spark, source, schema, files_per_batch), msg.MessageLookups(crop_data))
+    counts.start(lambda: literal_frame(spark, [], "month string, intent string, messages bigint, users bigint"))
+    run_available(events.dropDuplicates(["of", "event"]), sink, checkpoint,
+                  lambda batch, n: counts.add(count_usage(batch), n))
+    return counts.read()
+
+
 # Recommendation forms -------------------------------------------------------------
 
 STREAM_SCORE_COLUMNS = ["request_id", "valid", "error", "crop", "confidence", "expected_yield", "best_state",

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrilens.functions.numeric import decimal_text_to_double
-from agrilens.operators.profiling import exact_medians
+from agrilens.operators.profiling import exact_medians, histograms
 from agrilens.operators.rankings import state_crop_grid, yield_heatmap
-from agrilens.sources.crop_csv import _as_double
+from agrilens.sources.crop_csv import _as_double, _as_integer
 
 
 def test_null_state_keeps_its_cells(spark):
@@ -33,3 +33,15 @@ def test_only_plain_finite_numbers_parse(spark):
     df = spark.createDataFrame([("1e999",), ("10d",), ("10f",), ("0x1p3",), (" 1.2e+03 ",), ("-4",)], "t string")
     got = [tuple(r) for r in df.select(decimal_text_to_double("t"), _as_double(F.col("t"))).collect()]
     assert got == [(None, float("inf")), (None, None), (None, None), (None, None), (1200.0, 1200.0), (-4.0, -4.0)]
+
+
+def test_long_codes_keep_every_digit(spark):
+    df = spark.createDataFrame([("9007199254740993",), ("1200.00",), ("1.2e3",), ("12.5",), ("-7",)], "t string")
+    assert [r[0] for r in df.select(_as_integer(F.col("t"), "bigint")).collect()] == [9007199254740993, 1200, 1200, None, -7]
+
+
+def test_histogram_edges_are_whole_steps_from_the_lowest_value(spark):
+    values = [0.1, 0.37, 6.83]
+    bins = histograms(spark.createDataFrame([(v,) for v in values], "v double")).orderBy("bin").collect()
+    step = (values[-1] - values[0]) / 10
+    assert [(r.bin_lo, r.bin_hi) for r in bins] == [(values[0] + i * step, values[0] + (i + 1) * step) for i in range(10)]

@@ -105,15 +105,18 @@ def test_compare_crops_winner(small):
     assert rows["avg_ph"].winner is None
 
 
-def test_report_caption(spark):
+def test_report_captions(spark):
     import datetime as dt
 
-    from agrilens.plans.reports import report_caption
+    from agrilens.plans.reports import report_captions
 
-    at = dt.datetime(2024, 3, 5, 14, 7)
-    r = report_caption(spark, Selection.of(year="2010", crop="Rice, all", state=""), at).first()
-    assert (r.filters, r.stamp, r.generated) == ("Year: 2010 · Crop: rice", "20240305", "05 Mar 2024, 14:07")
-    assert report_caption(spark, None, at).first().filters == "All data (no filters applied)"
+    at = dt.datetime(2024, 3, 5, 14, 7, 59)
+    rows = [(1, at, " 2010,all", "ALL", "Varna , X", None), (2, at, "", None, "all", "All")]
+    got = report_captions(spark.createDataFrame(
+        rows, "report_id long, requested_at timestamp, year string, crop string, state string, district string")).collect()
+    assert got[0].filters == got[0].caption == "Year:  2010,all \u00b7 State: Varna , X"
+    assert got[1].filters is None and got[1].caption
+    assert {(r.file_stamp, r.generated) for r in got} == {("20240305", "05 Mar 2024, 14:07")}
 
 
 def test_short_search_text_gives_no_rows(small):

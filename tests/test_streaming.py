@@ -5,11 +5,13 @@ import os
 from pyspark.sql import functions as F
 
 from agrilens.operators import messages as msg
+from agrilens.plans.batches import CELL_KEYS, dashboard_cells
 from agrilens.schema import CLEAN_COLUMNS
 from agrilens.session import read_table
 from agrilens.sources import crop_csv as csv
 from agrilens.sources.weather import decode_weather
 from agrilens.streaming import jobs as st
+from agrilens.streaming.merged import MergedTable
 
 
 def _drop_files(df, folder, parts, key):
@@ -67,3 +69,64 @@ def test_message_stream_answers_each_once(spark, sf0001, scratch):
     want = msg.answer_messages(messages, crops)
     assert out.count() == out.select("message_id").distinct().count() == want.count()
     assert out.exceptAll(want).count() == 0
+
+
+def _in_two_runs(spark, run, table, scratch, splits):
+    """The results of a stream over the same rows in other batches, stopped and restarted halfway."""
+    for parts, key in splits:
+        base = f"{scratch}/{parts}"
+        staged = _drop_files(table, f"{base}/staged", parts, key)
+        _move_in(staged[:parts // 2], f"{base}/drop")
+        run(f"{base}/drop", f"{base}/sink", f"{base}/ckpt")
+        _move_in(staged[parts // 2:], f"{base}/drop")
+        yield run(f"{base}/drop", f"{base}/sink", f"{base}/ckpt")
+
+
+def _rounded(df, keys):
+    return {tuple(r[k] for k in keys): tuple(float(f"{v:.9e}") if isinstance(v, float) else v for v in r)
+            for r in df.select(*keys, *[c for c in df.columns if c not in keys]).collect()}
+
+
+def test_cells_of_a_stream_equal_one_full_run(spark, sf0001, scratch):
+    raw, crops = read_table(spark, sf0001, "crop_csv"), read_table(spark, sf0001, "crop_data")
+    accepted = csv.clean_crop_data(raw)
+    want = _rounded(dashboard_cells(crops.select(*CLEAN_COLUMNS).unionByName(accepted)), CELL_KEYS)
+
+    def run(drop, sink, ckpt):
+        return st.dashboard_cells_stream(spark, drop, st.text_schema(raw.columns), crops, sink, ckpt, files_per_batch=1)
+
+    for cells in _in_two_runs(spark, run, raw, scratch, [(2, "year"), (5, "crop")]):
+        assert _rounded(cells, CELL_KEYS) == want
+
+
+def test_usage_counts_each_message_and_user_once(spark, sf0001, scratch):
+    messages, crops = read_table(spark, sf0001, "chat_redeliveries"), read_table(spark, sf0001, "crop_data")
+    one = messages.dropDuplicates(["message_id"]).withColumn("month", F.date_format("sent_at", "yyyy-MM"))
+    intents = msg.validate_messages(messages).select("message_id").join(
+        msg.tag_messages(messages, crops).select("message_id", "intent"), "message_id", "left").fillna("rejected", ["intent"])
+    want = one.join(intents, "message_id").groupBy("month", "intent").agg(
+        F.count("*").alias("messages"), F.count_distinct("user_id").alias("users"))
+    want = sorted(map(tuple, want.collect()))
+    assert messages.count() > one.count()
+
+    def run(drop, sink, ckpt):
+        return st.assistant_usage_stream(spark, drop, messages.schema, crops, sink, ckpt, files_per_batch=1)
+
+    for counts in _in_two_runs(spark, run, messages, scratch, [(2, "sent_at"), (5, "text")]):
+        assert sorted(map(tuple, counts.collect())) == want
+
+
+def test_a_replayed_batch_adds_nothing(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "month string, intent string, messages long, users long")
+
+    table = MergedTable(spark, f"{scratch}/counts", st.add_usage, merge_every=2)
+    table.start(lambda: batch(("2024-01", "help", 1, 1)))
+    for n, rows in enumerate([("2024-01", "help", 2, 1), ("2024-02", "help", 5, 4), ("2024-01", "help", 3, 0)]):
+        table.add(batch(rows), n)
+        table.add(batch(rows), n)
+    batch(("2024-01", "help", 100, 100)).write.parquet(f"{scratch}/counts/changes/3")  # a batch that crashed unpublished
+    assert sorted(map(tuple, table.read().collect())) == [("2024-01", "help", 6, 2), ("2024-02", "help", 5, 4)]
+    table.start(lambda: 1 / 0)
+    table.add(batch(("2024-03", "help", 1, 1)), 3)
+    assert table.read().agg({"messages": "sum"}).first()[0] == 12
