@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from agrilens.functions import strip_space
 from agrilens.schema import CLEAN_COLUMNS, CROP_SCHEMA
 from agrilens.session import literal_frame
+from agrilens.sources.csv_records import read_text_table
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +58,7 @@ DEDUP_COLUMNS = CLEAN_COLUMNS + ["season"]
 
 def read_crop_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV drop with every field as text (no type inference)."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-            .csv(path))
+    return read_text_table(spark, path)
 
 
 def bind_columns(raw: DataFrame) -> DataFrame:

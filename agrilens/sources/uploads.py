@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from agrilens.sources.crop_csv import MISSING_TOKENS
+from agrilens.sources.csv_records import TooManyFields, UnclosedQuote, read_text_table
 from agrilens.sources.workbooks import read_workbooks
 
 SUPPORTED = ("csv", "xlsx")
@@ -68,8 +69,9 @@ def infer_types(text: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
 def read_uploaded_table(spark: SparkSession, path: str) -> DataFrame:
     """Read one upload (a CSV file or folder, or a folder of workbooks) with inferred types.
 
-    Rows of a CSV that end early lack their last fields; fields beyond the
-    header have no column and are not read.
+    Rows of a CSV that end early lack their last fields. A row with more
+    fields than the header, or a quote that never closes, makes the file
+    unreadable.
     """
     ext = extension(path)
     if ext in KNOWN_BUT_UNREADABLE:
@@ -78,8 +80,7 @@ def read_uploaded_table(spark: SparkSession, path: str) -> DataFrame:
         raise UploadError(f"{path}: unsupported file type {ext!r}; upload a .csv or .xlsx file")
     try:
         if ext == "csv":
-            # Quoted fields may hold line breaks, and rows may end early: their last fields are missing.
-            text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+            text = read_text_table(spark, path)
             skip: tuple[str, ...] = ()
         else:
             text = read_workbooks(spark, path).drop("source_file", "source_row")
@@ -89,6 +90,8 @@ def read_uploaded_table(spark: SparkSession, path: str) -> DataFrame:
             raise UploadError(f"{path}: the table has no rows")
     except UploadError:
         raise
+    except (UnclosedQuote, TooManyFields) as exc:
+        raise UploadError(f"{path}: the file could not be read: {exc}") from exc
     except (AnalysisException, Exception) as exc:
         raise UploadError(f"{path}: the file could not be read ({type(exc).__name__})") from exc
     return infer_types(text, skip)
