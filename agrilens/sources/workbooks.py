@@ -226,6 +226,25 @@ def export_workbooks(df: DataFrame, out_dir: str, by: str = "state_name",
     return keyed.select(by, "_part", *[c for c in cols if c != by]).groupBy(by, "_part").applyInPandas(write, schema)
 
 
+def workbook_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every workbook of a folder as arrays of texts, the header at ``row`` 1; a broken file has row 0 alone."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
+
+    def rows(batches):
+        for b in batches:
+            for path, content in zip(b["path"], b["content"]):
+                try:
+                    _, sheet = read_first_sheet(bytes(content))
+                except (zipfile.BadZipFile, ET.ParseError, KeyError, AttributeError, StopIteration):
+                    yield pd.DataFrame({"file": [path], "row": [0], "fields": [None]})
+                    continue
+                fields = [[None if v is None else str(v) for v in r] for r in sheet]
+                fields[:1] = [sheet_header(sheet)] if sheet else []
+                yield pd.DataFrame({"file": path, "row": range(1, len(fields) + 1), "fields": fields})
+
+    return files.select(F.col("_metadata.file_path").alias("path"), "content").mapInPandas(rows, "file string, row int, fields array<string>")
+
+
 def workbook_headers(spark: SparkSession, folder: str) -> list[str]:
     """Union of the header rows of every workbook in a folder, in first-seen order."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
