@@ -18,6 +18,7 @@ from agrilens.operators import aggregates as agg
 from agrilens.operators import display as dp
 from agrilens.operators import lookups as lk
 from agrilens.operators import messages as msg
+from agrilens.operators import outlook as ol
 from agrilens.operators import profiling as pf
 from agrilens.operators import rankings as rk
 from agrilens.operators import recommend as rc
@@ -29,6 +30,7 @@ from agrilens.plans import reports as rp
 from agrilens.schema import CLEAN_COLUMNS
 from agrilens.session import new_work_path, read_table, shared_dir, table_path
 from agrilens.sources import crop_csv as csv
+from agrilens.sources import crop_merge as mg
 from agrilens.sources import weather as wx
 from agrilens.sources import workbooks as wb
 from agrilens.streaming import jobs as st
@@ -417,7 +419,7 @@ def train_crop_models_job(spark, data_dir, bundle_dir=None):
 def evaluate_models_job(spark, data_dir):
     """Score the saved models on the hold-out rows they were trained without."""
     bundle = _bundle(spark, data_dir)
-    return rc.evaluate_models(bundle, rc.labelled_splits(_crops(spark, data_dir), bundle.classes))
+    return rc.evaluate_models(bundle, rc.held_out_rows(_crops(spark, data_dir), bundle))
 
 
 def validate_inputs_job(spark, data_dir):
@@ -450,6 +452,32 @@ def batch_recommend_job(spark, data_dir, table_dir=None):
     return spark.read.parquet(path)
 
 
+def yield_backtest_job(spark, data_dir, test_year=None):
+    return rc.yield_backtest(_crops(spark, data_dir), test_year)
+
+
+def recommender_drift_job(spark, data_dir):
+    return ol.recommender_drift(_requests(spark, data_dir), _crops(spark, data_dir))
+
+
+def yield_gap_job(spark, data_dir):
+    return ol.yield_gap(_crops(spark, data_dir))
+
+
+def weather_risk_alerts_job(spark, data_dir, limit=3.0, table_dir=None):
+    """Store the alerts for the records of a new drop."""
+    fresh = csv.clean_crop_data(read_table(spark, data_dir, "crop_csv"))
+    return _written(spark, ol.weather_risk_alerts(fresh, _crops(spark, data_dir), limit), "weather-alerts", table_dir)
+
+
+def merge_crop_csv_job(spark, data_dir, table_dir=None):
+    """Merge a drop into the stored records; returns the merged records without ids."""
+    merged = mg.merge_crop_csv(_crops(spark, data_dir), read_table(spark, data_dir, "crop_csv"),
+                               table_dir or new_work_path(spark, "crop-table"))
+    merged.unplaced.write.parquet(new_work_path(spark, "crop-unplaced"))
+    return merged.table.drop("id")
+
+
 # Reports and the dashboard ---------------------------------------------------------
 
 def filtered_insights_job(spark, data_dir, selection=None):

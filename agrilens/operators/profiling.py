@@ -14,6 +14,10 @@ distinct values is shuffled and counted like any other aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,54 +128,73 @@ def _numeric_long(table: DataFrame, fields: list[T.StructField]) -> DataFrame:
     return table.select(F.inline(pairs)).where(F.col("value").isNotNull() & is_finite("value"))
 
 
-def exact_medians(long: DataFrame, buckets: int = 1024) -> dict[str, float | None]:
-    """Exact median of every ``name`` over ``(name, value)`` rows, by histogram narrowing.
+def exact_medians(long: DataFrame, buckets: int = 1000, listed: int = 100_000) -> dict[str, float | None]:
+    """Exact median of every ``name`` over ``(name, value)`` rows, in a few passes whatever the values.
 
-    The two middle ranks are followed each in its own range of values. A
-    round counts the values of every range in ``buckets`` bins and goes on
-    with the bin that holds the rank, from its least to its largest value;
-    a range of one value is the answer. Both ends of a range occur in it and
-    fall into different bins, so every round narrows it and the search ends.
+    A mergeable quantile sketch brackets each middle rank between two values
+    of the column, about ``buckets`` / 3 times fewer than before. The next
+    pass counts exactly what lies below, at and within the bracket, and
+    sketches its inside again. Once at most ``listed`` values are left, they
+    are counted one by one.
     """
-    result: dict[str, float | None] = {}
-    middle: dict[tuple[str, int], float] = {}
-    ranges: dict[tuple[str, int, float, float], set[int]] = {}
-    for r in long.groupBy("name").agg(F.count("value").alias("n"), F.min("value").alias("lo"),
-                                      F.max("value").alias("hi")).collect():
-        result[r["name"]] = None
-        if r["n"]:
-            ranges[r["name"], 0, r["lo"], r["hi"]] = {(r["n"] - 1) // 2, r["n"] // 2}
-    ranks = {name: sorted(k) for (name, *_), k in ranges.items()}
-    while True:
-        for name, below, lo, hi in [key for key in ranges if key[2] == key[3]]:
-            middle |= {(name, k): lo for k in ranges.pop((name, below, lo, hi))}
-        if not ranges:
-            break
-        keys = list(ranges)
-        bins = []
-        for i, (name, _, lo, hi) in enumerate(keys):
-            width = hi / buckets - lo / buckets
-            inner = F.floor((F.col("value") / width - lo / width)) if width > 1e-290 else F.lit(1)
-            place = (F.when(F.col("value") == lo, 0).when(F.col("value") == hi, buckets)
-                     .otherwise(F.least(F.greatest(inner, F.lit(0)), F.lit(buckets - 1))).cast("int"))
-            bins.append(F.when((F.col("name") == name) & F.col("value").between(lo, hi),
-                               F.struct(F.lit(i).alias("range"), place.alias("bin"))))
-        counted = (long.select("value", F.explode(F.array_compact(F.array(*bins))).alias("at"))
-                   .groupBy("at.range", "at.bin")
-                   .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect())
-        following: dict[tuple[str, int, float, float], set[int]] = {}
-        passed = {i: key[1] for i, key in enumerate(keys)}
-        for r in sorted(counted, key=lambda r: (r["range"], r["bin"])):
-            i, below = r["range"], passed[r["range"]]
-            held = {k for k in ranges[keys[i]] if below <= k < below + r["n"]}
-            if held:
-                following[keys[i][0], below, r["lo"], r["hi"]] = held
-            passed[i] = below + r["n"]
-        ranges = following
-    for name, both in ranks.items():
-        low, high = middle[name, both[0]], middle[name, both[-1]]
-        result[name] = (low + high) / 2.0
-    return result
+    shares = [i / buckets for i in range(buckets + 1)]
+
+    def sketch(value: Column) -> Column:
+        return F.percentile_approx(value, shares, 10 * buckets).alias("q")
+
+    def bracket(q: list[float], rank: int, n: int) -> tuple[float, float]:
+        at = rank * buckets // max(1, n)
+        return q[max(0, at - 1)], q[min(buckets, at + 2)]
+
+    ranks: dict[str, list[int]] = {}
+    open_: dict[tuple[str, int], tuple[float, float, float, float]] = {}  # bracket, and bounds that surely hold the rank
+    found: dict[tuple[str, int], float] = {}
+    for r in long.groupBy("name").agg(F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+                                      sketch(F.col("value"))).collect():
+        ranks[r["name"]] = sorted({(r["n"] - 1) // 2, r["n"] // 2}) if r["n"] else []
+        for k in ranks[r["name"]]:
+            open_[r["name"], k] = (*bracket(r["q"], k, r["n"]), r["lo"], r["hi"])
+    v, lo, hi = F.col("value"), F.col("at.lo"), F.col("at.hi")
+    few: dict[tuple[str, int], tuple[float, float, int]] = {}
+
+    def within(brackets: dict[tuple[str, int], tuple]) -> DataFrame:
+        by_name: dict[str, list] = {}
+        for (name, k), (low, high, *_) in brackets.items():
+            by_name.setdefault(name, []).append(F.struct(F.lit(k).cast("bigint").alias("k"), F.lit(low).alias("lo"), F.lit(high).alias("hi")))
+        known = F.create_map(*[c for name, at in by_name.items() for c in (F.lit(name), F.array(*at))])
+        return long.where(F.col("name").isin(list(by_name)) & v.isNotNull()).select(
+            "name", "value", F.explode(F.element_at(known, F.col("name"))).alias("at"))
+
+    while open_:
+        inside = (v > lo) & (v < hi)
+        counts = within(open_).groupBy("name", "at.k").agg(
+            F.count_if(v < lo).alias("below"), F.count_if(v == lo).alias("at_lo"), F.count_if(inside).alias("inside"),
+            F.count_if((v == hi) & (lo != hi)).alias("at_hi"), sketch(F.when(inside, v))).collect()
+        for r in counts:
+            key = r["name"], r["k"]
+            low, high, least, most = open_.pop(key)
+            rank = r["k"] - r["below"]
+            if rank < 0:
+                open_[key] = least, low, least, low
+            elif rank < r["at_lo"]:
+                found[key] = low
+            elif rank >= r["at_lo"] + r["inside"] + r["at_hi"]:
+                open_[key] = high, most, high, most
+            elif rank >= r["at_lo"] + r["inside"]:
+                found[key] = high
+            elif r["inside"] <= listed:
+                few[key] = low, high, rank - r["at_lo"]
+            else:
+                open_[key] = (*bracket(r["q"], rank - r["at_lo"], r["inside"]), low, high)
+    if few:
+        passed = dict.fromkeys(few, 0)
+        values = within(few).where((v > lo) & (v < hi)).groupBy("name", "at.k", "value").count().collect()
+        for r in sorted(values, key=lambda r: r["value"]):
+            key = r["name"], r["k"]
+            if passed[key] <= few[key][2] < passed[key] + r["count"]:
+                found[key] = r["value"]
+            passed[key] += r["count"]
+    return {name: (found[name, k[0]] + found[name, k[-1]]) / 2.0 if k else None for name, k in ranks.items()}
 
 
 def numeric_profile(table: DataFrame, already_dropped: bool = False) -> DataFrame:
@@ -371,44 +394,55 @@ def histograms(table: DataFrame, bins: int = 10, max_columns: int = 6) -> DataFr
             .select("name", "bin", "bin_lo", "bin_hi", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def pair_moments(table: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """Co-moments of every pair of columns over the rows where both are finite: i, j (i <= j), n, x, y, xx, yy, xy.
+
+    A batch of rows is one matrix with zeros for what is missing, and one
+    more that tells what is there; their products hold the sums of all
+    pairs at once. Values are taken from their column's mean, which keeps the sums
+    exact for columns far from zero. A task gives one row per pair.
+    """
+    finite = [F.when(is_finite(_q(f.name).cast("double")), _q(f.name).cast("double")) for f in fields]
+    means = np.array([m or 0.0 for m in table.agg(*[F.avg(c) for c in finite]).first()])
+    upper = np.triu_indices(len(fields))
+    names = ["n", "x", "y", "xx", "yy", "xy"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), len(upper[0])))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float) - means
+            there = np.isfinite(x)
+            x[~there] = 0
+            there = there.astype(float)
+            only, square = x.T @ there, (x * x).T @ there
+            sums += [m[upper] for m in (there.T @ there, only, only.T, square, square.T, x.T @ x)]
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (*upper, *sums)], ["i", "j", *names])
+
+    parts = table.select(*[c.alias(f"c{i}") for i, c in enumerate(finite)]).mapInArrow(
+        add_up, "i bigint, j bigint, " + ", ".join(f"{n} double" for n in names))
+    return parts.groupBy("i", "j").agg(*[F.sum(n).alias(n) for n in names])
+
+
 def correlation_matrix(table: DataFrame) -> DataFrame:
-    """Pearson correlation of every ordered pair of numeric columns (2 dp).
+    """Pearson correlation of every ordered pair of numeric columns (2 dp), over the rows where both are finite.
 
-    Each unordered pair is computed once, in one aggregate, from Spark's
-    numerically stable co-moments over the rows where both values are
-    finite: corr = sxy / sqrt(sxx * syy), null when fewer than 2 rows or a
-    flat column leaves nothing to divide by.
+    Null when fewer than 2 rows or a flat column leaves nothing to divide by.
     """
     table = drop_empty_columns(table)
     fields = [f for _, f, k in _kinds(table) if k == "numeric"]
     spark = table.sparkSession
-    schema = "col_a string, col_b string, corr double"
     if len(fields) < 2:
-        return literal_frame(spark, [], schema)
+        return literal_frame(spark, [], "col_a string, col_b string, corr double")
 
-    def fin(f):
-        c = _q(f.name).cast("double")
-        return F.when(is_finite(c), c)
-
-    aggs, pairs = [], []
-    for i, a in enumerate(fields):
-        for j, b in enumerate(fields):
-            if j < i:
-                continue
-            x, y = fin(a), fin(b)
-            both = x.isNotNull() & y.isNotNull()
-            xs, ys = F.when(both, x), F.when(both, y)
-            r = F.try_divide(F.regr_sxy(ys, xs), F.sqrt(F.regr_sxx(ys, xs) * F.regr_syy(ys, xs)))
-            aggs.append(F.when(F.regr_count(ys, xs) >= 2, r).alias(f"r{i}_{j}"))
-            pairs.append((i, j))
-    one = table.agg(*aggs)
-    cells = []
-    for i, a in enumerate(fields):
-        for j, b in enumerate(fields):
-            src = f"r{min(i, j)}_{max(i, j)}"
-            cells.append(F.struct(F.lit(a.name).alias("col_a"), F.lit(b.name).alias("col_b"),
-                                  round_half_away(F.col(src), 2).alias("corr")))
-    return one.select(F.inline(F.array(*cells)))
+    def spread(a: str, b: str) -> Column:
+        return F.col(a + b) - F.col(a) * F.col(b) / F.col("n")
+
+    flat = F.greatest(*[(spread(c, c) <= F.col(c + c) * 1e-13).cast("int") for c in "xy"]) == 1  # rounding leaves that much
+    r = F.when((F.col("n") >= 2) & ~flat, spread("x", "y") / F.sqrt(spread("x", "x") * spread("y", "y")))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    pairs = pair_moments(table, fields).select("i", "j", round_half_away(r, 2).alias("corr"))
+    both = pairs.unionByName(pairs.where("i != j").select(F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
+    return both.select(F.get(names, F.col("i").cast("int")).alias("col_a"), F.get(names, F.col("j").cast("int")).alias("col_b"), "corr")
 
 
 def preview_rows(table: DataFrame, order_by: str | list[str], n: int = 15) -> DataFrame:

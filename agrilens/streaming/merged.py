@@ -16,10 +16,8 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from agrilens.session import literal_frame
+from agrilens.versions import last_published, publish
 
 
 class MergedTable:
@@ -33,17 +31,10 @@ class MergedTable:
 
     def _published(self):
         """The last record: newest batch, the batch that the copy reaches to, and the batches with changes since."""
-        try:
-            records = self.spark.read.parquet(self._folder("published"))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return records.orderBy(F.col("batch").desc()).first()
+        return last_published(self.spark, self._folder("published"), "batch")
 
     def _publish(self, batch: int, copy: int, changes: list[int]) -> None:
-        record = literal_frame(self.spark, [(batch, copy, changes)], "batch bigint, copy bigint, changes array<bigint>")
-        record.coalesce(1).write.mode("append").parquet(self._folder("published"))
+        publish(self.spark, self._folder("published"), (batch, copy, changes), "batch bigint, copy bigint, changes array<bigint>")
 
     def start(self, rows: Callable[[], DataFrame]) -> None:
         """Store ``rows()`` as the first copy, unless there is one."""

@@ -27,6 +27,7 @@ def test_null_state_keeps_its_cells(spark):
 def test_exact_median_of_values_with_gaps(spark, values):
     long = spark.createDataFrame([("x", v) for v in values] + [("none", None)], "name string, value double")
     assert exact_medians(long, buckets=4) == {"x": pytest.approx(statistics.median(values)), "none": None}
+    assert exact_medians(long, buckets=4, listed=1) == {"x": pytest.approx(statistics.median(values)), "none": None}
 
 
 def test_only_plain_finite_numbers_parse(spark):

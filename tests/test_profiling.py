@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from agrilens.operators import profiling as pf
@@ -93,3 +94,18 @@ def test_empty_table_profiles(spark):
                pf.category_counts, pf.correlation_matrix, pf.approx_column_profile, pf.approx_numeric_profile):
         assert op(empty).count() == 0
     assert pf.preview_rows(empty, "a").count() == 0
+
+
+def test_many_columns_correlate_like_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 30)) + 1e6
+    x[:, 1] = x[:, 0] * -2
+    x[rng.random(x.shape) < 0.2] = np.nan
+    table = spark.createDataFrame([[None if i % 7 == 0 and np.isnan(v) else float(v) for i, v in enumerate(r)] for r in x],
+                                  ", ".join(f"c{i} double" for i in range(30))).repartition(3)
+    got = {(r.col_a, r.col_b): r.corr for r in pf.correlation_matrix(table).collect()}
+    assert len(got) == 900
+    for i in range(30):
+        for j in range(30):
+            both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+            assert abs(got[f"c{i}", f"c{j}"] - np.corrcoef(x[both, i], x[both, j])[0, 1]) < 0.00501
