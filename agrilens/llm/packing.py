@@ -19,9 +19,12 @@ from __future__ import annotations
 
 import functools
 import os
+import threading
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,12 @@ GRID = 512
 ROWS = 1000  # documents whose tokens are held at a time
 
 
+@functools.cache
+def ends_in_letter(char: str) -> bool:
+    """Whether the tokenizer still sees a letter last: some become a letter and a mark, which joins what follows."""
+    return unicodedata.normalize("NFC", char).lower().isalpha()
+
+
 class WordIds(dict):
     """Token ids of words as little-endian bytes, filled on first use.
 
@@ -53,13 +62,14 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.older: dict[str, bytes] = {}
+        self.timer: threading.Timer | None = None
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(PUNCTUATION)
-        if stem != word and stem.isalpha():  # letters and what follows them are separate tokens
+        if stem != word and stem.isalpha() and ends_in_letter(stem[-1]):  # what follows letters is a token of its own
             return self[stem] + self[word[len(stem):]]
         if stem.isascii() and not stem.islower() and stem.isalpha():
             return self[stem.lower()]
@@ -71,6 +81,10 @@ class WordIds(dict):
             self[word] = found
         return found
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
     def encode(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() takes these for white space, the tokenizer does not
             return self.ids(text)
@@ -83,6 +97,21 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+@contextmanager
+def words_in_use(path: str, idle_seconds: float = 1.0) -> Iterator[WordIds]:
+    """The words for one task. The next task of the process goes on with them, unless it does not come soon.
+
+    Processes serve other work afterwards, whose memory the words would take.
+    """
+    words = word_ids(path)
+    if words.timer:
+        words.timer.cancel()
+    yield words
+    words.timer = threading.Timer(idle_seconds, words.forget)
+    words.timer.daemon = True
+    words.timer.start()
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int,
                  keep_ids: bool = False) -> DataFrame:
     """Tokenize every document and cut it into pieces of at most ``max_tokens``.
@@ -96,7 +125,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end
               + (", ids array<int>" if keep_ids else ""))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer_path)
+        with words_in_use(tokenizer_path) as words:
+            yield from cut(batches, words)
+
+    def cut(batches: Iterator[pa.RecordBatch], words: WordIds) -> Iterator[pa.RecordBatch]:
         end = array("I", [end_id]).tobytes()
         seen = [0] * (max_tokens + 1)
         task = TaskContext.get().partitionId()

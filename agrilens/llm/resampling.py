@@ -124,7 +124,7 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 10, width:
     ignored, whatever their names.
     """
     gains = bucket_gains(bucket_counts(documents, width, buckets), bucket_counts(target, width, buckets))
-    scored = weigh(documents, gains, width).withColumn("score", F.col("weight") + noise(seed))
+    scored = stored(weigh(documents, gains, width).withColumn("score", F.col("weight") + noise(seed)), "weights")
     able = F.col("n_words") >= min_words
     placed = with_places(scored, able.desc(), F.col("score").desc(), F.col("doc_id"))
     drawn = placed.where(able).agg(F.floor(F.count("*") * percent / 100).alias("drawn")).first()[0]

@@ -2,6 +2,8 @@
 
 import collections
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -224,3 +226,29 @@ def test_near_copies_without_spaces_are_linked(spark):
     rows = [(1, text), (2, text[:100] + "あ" + text[101:]), (3, text[::-1])]
     found = near_texts.near_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {1: 1, 2: 1, 3: 3}
+
+
+def test_ids_of_texts_in_many_scripts():
+    rng = random.Random(8)
+    blocks = [(0x20, 0x180), (0x370, 0x530), (0x900, 0xA00), (0x1E00, 0x2070), (0x3040, 0x3100), (0xAC00, 0xAC40)]
+    letters = [chr(c) for low, high in blocks for c in range(low, high)]
+    path = tokenizer_file(packing.TOKENIZER_FILE)
+    words, plain = packing.WordIds(path), Tokenizer.from_file(path)
+    made = ["CUMHURİYETİ, ΑΣ. क़, ড়!", *("".join(rng.choice(letters if rng.random() < 0.6 else " .,!?aİ\n") for _ in range(40)) for _ in range(5000))]
+    for text in made:
+        assert words.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
+def test_spans_equal_the_plain_patterns():
+    """Random texts of the characters that matter, and long runs, which take no longer than their length asks for."""
+    rng = random.Random(9)
+    patterns = {**personal.PATTERNS, "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
+    for _ in range(20_000):
+        text = "".join(rng.choice("0123456789111.. -+()@@ab_%é\n") for _ in range(rng.randint(0, 60)))
+        want = [(kind, *m.span()) for kind in personal.KINDS for m in patterns[kind].finditer(text) if personal.valid(kind, m[0])]
+        assert personal.plain_spans(text) == sorted(want, key=lambda s: (s[1], personal.KINDS.index(s[0]))), text
+    started = time.monotonic()
+    for text in ("7" * 10**6, "a" * 10**6 + "@b", "a@" * 10**5, "1." * 10**5):
+        personal.plain_spans(text)
+        personal.places(text)
+    assert time.monotonic() - started < 10
