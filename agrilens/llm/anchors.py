@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from agrilens.llm.shingles import BASE, inverse, mixed, powers
+from agrilens.llm.shingles import BASE, inverse, mixed, powers, range_hashes, word_bounds
 
 GRAM = 32
 
@@ -55,3 +55,29 @@ def segments(data: list[bytes], length: int) -> dict[str, np.ndarray]:
     at = starts[text[first]]
     return dict(zip(names, (text[first], first - at, stop - at, grams[owner[first]].view(np.int64),
                             content.view(np.int64))))
+
+
+def word_segments(data: list[bytes], words: int, length: int, gram: int = 5) -> dict[str, np.ndarray]:
+    """The same for windows of ``words`` words, whose anchors are runs of ``gram`` words.
+
+    There are far fewer of them than of byte windows. ``last`` is such that
+    the last window ends ``length`` bytes after it; no window is shorter.
+    """
+    names = ("text", "first", "last", "anchor", "content")
+    joined = np.frombuffer(b"".join(d + b" " for d in data), np.uint8)
+    begins = np.cumsum([0, *(len(d) + 1 for d in data)])
+    start, end = word_bounds(joined)
+    if len(start) < words:
+        return {n: np.zeros(0, np.int64) for n in names}
+    gram = min(gram, words)
+    grams = range_hashes(joined, start[:len(start) - gram + 1], end[gram - 1:])
+    ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    owner = (sliding_least(ranked, words - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    text = np.searchsorted(begins, start, "right") - 1
+    whole = text[:len(owner)] == text[words - 1:]
+    new = np.append(True, owner[1:] != owner[:-1]) | np.append(True, ~whole[:-1])
+    first = np.flatnonzero(new & whole)
+    stop = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True)) + words - 1
+    at = begins[text[first]]
+    return dict(zip(names, (text[first], start[first] - at, end[stop] - at - length, grams[owner[first]].view(np.int64),
+                            range_hashes(joined, start[first], end[stop]).view(np.int64))))

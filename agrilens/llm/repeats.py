@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrilens.llm.anchors import segments
+from agrilens.llm.anchors import segments, word_segments
 from agrilens.llm.common import key_runs, stored, text_slices, texts_of
 from agrilens.llm.shingles import range_hashes, word_bounds
 from agrilens.llm.suffixes import repeated_windows
@@ -33,14 +33,18 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
-def find_segments(documents: DataFrame, length: int) -> DataFrame:
-    """The segments of all texts: ``row``, ``first``, ``last``, ``anchor``, ``content``."""
+def find_segments(documents: DataFrame, length: int, words: int | None = None) -> DataFrame:
+    """The segments of all texts: ``row``, ``first``, ``last``, ``anchor``, ``content``.
+
+    With ``words``, of windows that long instead of ``length`` bytes.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, rows = texts_of(batch), np.asarray(batch.column("row"))
             for part in text_slices(texts):
-                found = segments([t.encode("utf-8", "replace") for t in texts[part]], length)
+                data = [t.encode("utf-8", "replace") for t in texts[part]]
+                found = word_segments(data, words, length) if words else segments(data, length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows[part][found["text"]]), pa.array(found["first"].astype(np.int32)),
                      pa.array(found["last"].astype(np.int32)), pa.array(found["anchor"]), pa.array(found["content"])],
@@ -124,9 +128,12 @@ def count_windows(cut: DataFrame, length: int) -> DataFrame:
     return windows.join(often, "digest", "left_semi").select("row", "low", (F.col("low") + length).alias("high"))
 
 
-def repeated_ranges(documents: DataFrame, length: int, group_segments: int) -> DataFrame:
-    """Byte ranges (``row``, ``low``, ``high``) of all repeated windows; they may overlap."""
-    found = stored(find_segments(documents, length), "segments")
+def repeated_ranges(documents: DataFrame, length: int, group_segments: int, words: int | None = None) -> DataFrame:
+    """Byte ranges (``row``, ``low``, ``high``) of all repeated windows; they may overlap.
+
+    With ``words``, only those that can belong to a repeated run of so many words.
+    """
+    found = stored(find_segments(documents, length, words), "segments")
     classes = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "last")).alias("at"))
     groups = (classes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all"))
@@ -165,7 +172,7 @@ def remove_passages(documents: DataFrame, words: int = 51, group_segments: int =
     are equal if all their bytes are.
     """
     documents = documents.drop(*RESULTS)
-    near = repeated_ranges(documents, 2 * words - 1, group_segments)  # one byte a word and one between two
+    near = repeated_ranges(documents, 2 * words - 1, group_segments, words)  # one byte a word and one between two
     return cut_ranges(documents, repeated_words(documents, near, words))
 
 

@@ -14,6 +14,7 @@ import corpus_pipeline
 from agrilens.llm import near_texts, packing, personal, pieces, quality, repeats, sharding
 from agrilens.llm.jobs import tokenizer_file
 from agrilens.llm.shingles import word_bounds
+from agrilens.session import read_table
 
 SCHEMA = "doc_id long, text string, row long, size int, score string"  # names that results or helpers use
 
@@ -185,6 +186,40 @@ def test_passages_are_cut_by_their_words(spark):
     assert repeats.remove_passages(frame.limit(0)).count() == 0
 
 
+def test_repeated_runs_of_words_equal_a_plain_count(spark):
+    rng = random.Random(11)
+    shared = [" ".join(rng.choice("ab東é") * rng.randint(1, 3) for _ in range(rng.randint(5, 40))) for _ in range(12)]
+    made = ["".join(rng.choice([*shared, "x", words(rng, 9)]) + rng.choice(" ,. \n") for _ in range(rng.randint(1, 7))) for _ in range(60)]
+    runs = collections.defaultdict(list)
+    for i, text in enumerate(made):
+        data = text.encode()
+        start, end = word_bounds(np.frombuffer(data + b" ", np.uint8))
+        for a, b in zip(start.tolist(), end[7:].tolist()):
+            runs[data[a:b]].append((i, a, b))
+    want = [bytearray(len(t.encode())) for t in made]
+    for places in runs.values():
+        for i, a, b in places if len(places) > 1 else []:
+            want[i][a:b] = b"\1" * (b - a)
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept) for r in repeats.remove_passages(frame, words=8).collect()}
+    assert kept == {i: bytes(c for c, gone in zip(t.encode(), want[i]) if not gone) for i, t in enumerate(made)}
+
+
+def test_pipeline_runs_whole(spark, sf0001):
+    """All stages over stored tables; the pieces hold the masked texts' tokens, gapless."""
+    docs = read_table(spark, sf0001, "documents")
+    packed = corpus_pipeline.run(spark, sf0001).collect()
+    assert 0 < len({r.doc_id for r in packed}) <= docs.count()
+    assert {r.doc_id for r in packed} <= {r.doc_id for r in docs.select("doc_id").collect()}
+    assert all(len(r.ids) == r.length <= 4096 for r in packed)
+    by_document = collections.defaultdict(list)
+    for r in packed:
+        by_document[r.doc_id].append((r.start, r.length))
+    for pieces_ in by_document.values():
+        starts, lengths = zip(*sorted(pieces_))
+        assert list(starts) == [sum(lengths[:i]) for i in range(len(starts))]
+
+
 def test_pipeline_cuts_short_passages(spark):
     rng = random.Random(7)
     passage = words(rng, 60)
