@@ -1,35 +1,41 @@
-"""Workbook (.xlsx) export and import, run inside Spark tasks.
-
-No spreadsheet library is available, so a minimal Office Open XML writer
-and reader live here: one sheet of inline strings and numbers, column
-widths, and for reading the first sheet with shared or inline strings.
-They are per-file helpers; Spark spreads the files over tasks:
-
-* export groups the selected rows by a key and splits every group into
-  chunks of at most ``rows_per_file`` rows (a hash of the row key picks the
-  chunk, so a huge group never lands in one task), then ``applyInPandas``
-  writes one workbook per chunk and reports what it wrote;
-* import reads a folder with the ``binaryFile`` source and parses each
-  file in ``mapInPandas``; the union of the header rows (bounded by the
-  number of columns) fixes the output schema.
+"""Workbook (.xlsx) export and import.
+
+Export is a Spark data source. The selected rows are grouped by a key, every
+group is split into parts of about ``rows_per_file`` rows, and each task
+streams its sorted parts into files of a staging folder, row by row. When all
+tasks are done, the finished files are moved into place and a report is
+written last, so a failed or repeated task leaves no half-written workbook.
+The folder is a path or URI (``s3://``, ``hdfs://``, ``gs://``), reached through
+``pyarrow.fs``; no shared mount is needed.
+
+Import reads a folder with the ``binaryFile`` source and streams each file's
+first sheet into rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-import io
+import json
 import os
 import re
+import uuid
 import zipfile
-from xml.etree import ElementTree as ET
-from xml.sax.saxutils import escape
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, groupby, islice
+from xml.etree.ElementTree import ParseError
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from agrilens.operators.messages import join_small
 from agrilens.operators.selection import Selection, filter_selection
+from agrilens.session import written
+from agrilens.sources.xlsx import MAX_SHEET_ROWS, first_sheet, write_workbook
 
 # Export layout: stored column -> header, in sheet order.
 EXPORT_COLUMNS = [
@@ -39,128 +45,9 @@ EXPORT_COLUMNS = [
     ("humidity_pct", "Humidity (%)"), ("ph", "pH"), ("rainfall_mm", "Rainfall (mm)"),
 ]
 SHEET_NAME = "Crop Data"
-MAX_SHEET_ROWS = 1_048_576
 MIN_WIDTH, MAX_WIDTH = 12, 30
-
-_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-
-
-def column_letter(index: int) -> str:
-    """0 -> A, 25 -> Z, 26 -> AA."""
-    out = ""
-    index += 1
-    while index:
-        index, rem = divmod(index - 1, 26)
-        out = chr(65 + rem) + out
-    return out
-
-
-def column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _cell(ref: str, value) -> str:
-    if value is None or (isinstance(value, float) and value != value):
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        if value in (float("inf"), float("-inf")):
-            return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
-        return f'<c r="{ref}"><v>{repr(value) if isinstance(value, float) else value}</v></c>'
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
-
-
-def column_widths(frame: pd.DataFrame) -> list[int]:
-    """Longest text (header included) + 2, clamped to 12-30."""
-    widths = []
-    for col in frame.columns:
-        longest = max([len(str(col))] + [len(str(v)) for v in frame[col] if v is not None and v == v])
-        widths.append(max(MIN_WIDTH, min(MAX_WIDTH, longest + 2)))
-    return widths
-
-
-def workbook_bytes(frame: pd.DataFrame, sheet: str = SHEET_NAME) -> bytes:
-    """One-sheet .xlsx holding the frame, header first, with sized columns."""
-    if len(frame) + 1 > MAX_SHEET_ROWS:
-        raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS - 1} data rows")
-    cols = "".join(f'<col min="{i + 1}" max="{i + 1}" width="{w}" customWidth="1"/>'
-                   for i, w in enumerate(column_widths(frame)))
-    rows = ['<row r="1">' + "".join(_cell(f"{column_letter(i)}1", str(c)) for i, c in enumerate(frame.columns))
-            + "</row>"]
-    for r, values in enumerate(frame.itertuples(index=False, name=None), start=2):
-        rows.append(f'<row r="{r}">' + "".join(
-            _cell(f"{column_letter(i)}{r}", v.item() if hasattr(v, "item") else v) for i, v in enumerate(values))
-            + "</row>")
-    sheet_xml = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS}">'
-                 f'<cols>{cols}</cols><sheetData>{"".join(rows)}</sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml",
-                   '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                   '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-                   '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-                   '<Default Extension="xml" ContentType="application/xml"/>'
-                   '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-'
-                   'officedocument.spreadsheetml.sheet.main+xml"/>'
-                   '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-'
-                   'officedocument.spreadsheetml.worksheet+xml"/></Types>')
-        z.writestr("_rels/.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG_REL_NS}">'
-                   '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
-                   'relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>')
-        z.writestr("xl/workbook.xml",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{_NS}" '
-                   f'xmlns:r="{_REL_NS}"><sheets><sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/>'
-                   '</sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG_REL_NS}">'
-                   '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
-                   'relationships/worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
-    return buf.getvalue()
-
-
-def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS}}}t"))
-
-
-def read_first_sheet(data: bytes) -> tuple[str, list[list]]:
-    """(sheet name, rows of cell values) of a workbook's first sheet."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        first = wb.find(f"{{{_NS}}}sheets/{{{_NS}}}sheet")
-        rid = first.get(f"{{{_REL_NS}}}id")
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels if r.get("Id") == rid)
-        target = target.lstrip("/")
-        path = target if target.startswith("xl/") else f"xl/{target}"
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{{{_NS}}}si")]
-        rows = []
-        for row in ET.fromstring(z.read(path)).iter(f"{{{_NS}}}row"):
-            values = {}
-            for c in row.iter(f"{{{_NS}}}c"):
-                ref = re.match(r"[A-Z]+", c.get("r", "A")).group(0)
-                kind, v = c.get("t"), c.find(f"{{{_NS}}}v")
-                if kind == "s":
-                    val = shared[int(v.text)] if v is not None else None
-                elif kind == "inlineStr":
-                    val = _text(c)
-                elif kind == "b":
-                    val = (v.text == "1") if v is not None else None
-                else:
-                    val = v.text if v is not None else None
-                values[column_index(ref)] = val
-            width = max(values) + 1 if values else 0
-            rows.append([values.get(i) for i in range(width)])
-        return first.get("name"), rows
+ROWS_AT_ONCE = 10_000
+REPORT = "group string, part int, path string, rows bigint, widths array<int>"
 
 
 def file_stem(key) -> str:
@@ -171,11 +58,114 @@ def file_stem(key) -> str:
     return f"{plain or 'group'}-{hashlib.sha256(str(key).encode()).hexdigest()[:12]}"
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
+@dataclass
+class WrittenFiles(WriterCommitMessage):
+    """What one task wrote: its staging folder and a report line for every file."""
+
+    staged: str
+    files: list[dict]
+
+
+class WorkbookWriter(DataSourceWriter):
+    """Writes rows of (group, part, widths, cells ...), sorted by group and part, as one workbook for each part."""
+
+    def __init__(self, folder: str, run: str, header: list[str]):
+        self.folder, self.run, self.header = folder.rstrip("/"), run, header
+
+    def staging(self) -> tuple[fs.FileSystem, str, str]:
+        files, root = file_system(self.folder)
+        return files, root, f"{root}/_writing-{self.run}"
+
+    def write(self, iterator: Iterator[Row]) -> WrittenFiles:
+        files, _, staging = self.staging()
+        staged = f"{staging}/{uuid.uuid4().hex}"  # of this attempt alone
+        files.create_dir(staged)
+        done = []
+        for (group, part), rows in groupby(iterator, key=lambda r: (r[0], r[1])):
+            first = next(rows)
+            name = f"{file_stem(group)}-{part:04d}.xlsx"
+            with files.open_output_stream(f"{staged}/{name}") as out:
+                n = write_workbook(out, SHEET_NAME, self.header, first[2], (r[3:] for r in chain([first], rows)))
+            done.append({"group": group, "part": part, "path": f"{self.folder}/{name}", "rows": n, "widths": first[2]})
+        return WrittenFiles(staged, done)
+
+    def commit(self, messages: list[WrittenFiles | None]) -> None:
+        files, root, staging = self.staging()
+        files.create_dir(root)
+        done = []
+        for message in filter(None, messages):
+            for file in message.files:
+                name = os.path.basename(file["path"])
+                files.move(f"{message.staged}/{name}", f"{root}/{name}")
+                done.append(json.dumps(file))
+        with files.open_output_stream(f"{root}/export-{self.run}.jsonl") as out:
+            out.write("\n".join(done).encode())
+        self.clear(files, staging)
+
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        files, _, staging = self.staging()
+        self.clear(files, staging)
+
+    def clear(self, files: fs.FileSystem, staging: str) -> None:
+        """Remove the staging folder that this run made."""
+        if files.get_file_info(staging).type == fs.FileType.Directory:
+            files.delete_dir(staging)
+
+
+class WorkbookSink(DataSource):
+    """The data source ``workbooks``, for writing."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbooks"
+
+    def writer(self, schema, overwrite: bool) -> WorkbookWriter:
+        return WorkbookWriter(self.options["path"], self.options["run"], schema.names[3:])
+
+
+def export_workbooks(df: DataFrame, out_dir: str, by: str = "state_name",
+                     selection: Selection | dict | None = None, rows_per_file: int = 500_000) -> DataFrame:
+    """Write the selected records as workbooks, one per group (more for big groups).
+
+    Returns one row per file written: (group, part, path, rows, widths). The
+    same rows lie in the folder as ``export-<run>.jsonl``, which is written
+    last. Rows are ordered by year, state and district inside each file.
+    Columns are as wide as the group's longest text in them, from 12 to 30.
+    """
+    if rows_per_file >= MAX_SHEET_ROWS:
+        raise ValueError("rows_per_file must leave room for the header row")
+    spark = df.sparkSession
+    rows = filter_selection(df, selection)
+    longest = [F.greatest(F.lit(len(label)), F.max(F.length(F.col(c).cast("string")))) for c, label in EXPORT_COLUMNS]
+    widths = F.array(*[F.greatest(F.lit(MIN_WIDTH), F.least(F.lit(MAX_WIDTH), n + 2)) for n in longest])
+    parts = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) * F.lit(1.3) / F.lit(rows_per_file))).cast("int")
+    plan = rows.groupBy(F.col(by).alias("_key")).agg(parts.alias("_parts"), widths.alias("_widths"))
+    keyed = join_small(rows, plan, rows[by].eqNullSafe(plan["_key"]), "inner")
+    row_key = ["id"] if "id" in rows.columns else [c for c, _ in EXPORT_COLUMNS]
+    keyed = keyed.withColumn("_part", F.pmod(F.xxhash64(*row_key), F.col("_parts")).cast("int"))
+    order = [F.col(c).asc_nulls_last() for c in ("_key", "_part", "year", "state_name", "dist_name")]
+    sheets = keyed.repartition("_key", "_part").sortWithinPartitions(*order).select(
+        F.col("_key").cast("string"), "_part", "_widths", *[F.col(c).alias(label) for c, label in EXPORT_COLUMNS])
+
+    run = uuid.uuid4().hex[:12]
+    spark.dataSource.register(WorkbookSink)
+    sheets.write.format("workbooks").option("run", run).mode("append").save(out_dir)
+    return spark.read.schema(REPORT).json(f"{out_dir.rstrip('/')}/export-{run}.jsonl")
+
+
 def sheet_header(rows: list[list]) -> list[str]:
     """Column names from a sheet's first row: blank ones are named by place, repeated ones numbered."""
-    first = rows[0] if rows else []
+    return header_names(rows[0] if rows else [], max(map(len, rows), default=0))
+
+
+def header_names(first: list, width: int) -> list[str]:
     names: dict[str, None] = {}
-    for i in range(max(map(len, rows), default=0)):
+    for i in range(width):
         cell = first[i] if i < len(first) else None
         base = name = str(cell) if cell is not None and str(cell).strip() else f"column_{i + 1}"
         n = 1
@@ -186,110 +176,54 @@ def sheet_header(rows: list[list]) -> list[str]:
     return list(names)
 
 
-def export_workbooks(df: DataFrame, out_dir: str, by: str = "state_name",
-                     selection: Selection | dict | None = None, rows_per_file: int = 500_000) -> DataFrame:
-    """Write the selected records as workbooks, one per group (more for big groups).
-
-    Returns one row per file written: (group, part, path, rows, widths).
-    Rows are ordered by year, state and district inside each file.
-    """
-    if rows_per_file >= MAX_SHEET_ROWS:
-        raise ValueError("rows_per_file must leave room for the header row")
-    cols = [c for c, _ in EXPORT_COLUMNS]
-    rows = filter_selection(df, selection)
-    sizes = rows.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(1.3) / F.lit(rows_per_file)))
-    plan = sizes.select(F.col(by).alias("_key"), parts.cast("int").alias("_parts"))
-    keyed = join_small(rows, plan, rows[by].eqNullSafe(plan["_key"]), "inner").drop("_key")
-    row_key = [F.col("id")] if "id" in rows.columns else [F.col(c) for c in cols]
-    keyed = keyed.withColumn("_part", F.pmod(F.xxhash64(*row_key), F.col("_parts")).cast("int"))
-    labels = dict(EXPORT_COLUMNS)
-    group_key = by
-
-    def write(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["year", "state_name", "dist_name"], na_position="last", kind="stable")
-        key = frame[group_key].iloc[0]
-        part = int(frame["_part"].iloc[0])
-        sheet = frame[cols].copy()
-        sheet["year"] = sheet["year"].astype("Int64")
-        sheet = sheet.rename(columns=labels)
-        sheet = sheet.astype(object).where(sheet.notna(), None)
-        path = os.path.join(out_dir, f"{file_stem(key)}-{part:04d}.xlsx")
-        data = workbook_bytes(sheet)
-        os.makedirs(out_dir, exist_ok=True)
-        with open(path, "wb") as fh:
-            fh.write(data)
-        return pd.DataFrame({"group": [None if key is None else str(key)], "part": [part], "path": [path],
-                             "rows": [len(sheet)], "widths": [column_widths(sheet)]})
-
-    schema = "group string, part int, path string, rows bigint, widths array<int>"
-    return keyed.select(by, "_part", *[c for c in cols if c != by]).groupBy(by, "_part").applyInPandas(write, schema)
+def sheet_records(path: str, content: bytes) -> Iterator[tuple[str, int, list | None]]:
+    """(file, row, fields) of a workbook's first sheet; the header comes last, when the widest row is known."""
+    try:
+        _, rows = first_sheet(content)
+        first = next(rows, None)
+        if first is None:
+            return
+        width = len(first)
+        for number, fields in enumerate(rows, 2):
+            width = max(width, len(fields))
+            yield path, number, fields
+        yield path, 1, header_names(first, width)
+    except (zipfile.BadZipFile, zlib.error, ParseError, KeyError, IndexError, AttributeError, StopIteration):
+        yield path, 0, None
 
 
 def workbook_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of every workbook of a folder as arrays of texts, the header at ``row`` 1; a broken file has row 0 alone."""
+    """The rows of every workbook of a folder as arrays of texts, the header at ``row`` 1; a broken file has a row 0."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
 
     def rows(batches):
         for b in batches:
             for path, content in zip(b["path"], b["content"]):
-                try:
-                    _, sheet = read_first_sheet(bytes(content))
-                except (zipfile.BadZipFile, ET.ParseError, KeyError, AttributeError, StopIteration):
-                    yield pd.DataFrame({"file": [path], "row": [0], "fields": [None]})
-                    continue
-                fields = [[None if v is None else str(v) for v in r] for r in sheet]
-                fields[:1] = [sheet_header(sheet)] if sheet else []
-                yield pd.DataFrame({"file": path, "row": range(1, len(fields) + 1), "fields": fields})
+                records = sheet_records(path, bytes(content))
+                while some := list(islice(records, ROWS_AT_ONCE)):
+                    yield pd.DataFrame(some, columns=["file", "row", "fields"])
 
     return files.select(F.col("_metadata.file_path").alias("path"), "content").mapInPandas(rows, "file string, row int, fields array<string>")
 
 
-def workbook_headers(spark: SparkSession, folder: str) -> list[str]:
-    """Union of the header rows of every workbook in a folder, in first-seen order."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-
-    def headers(batches):
-        for b in batches:
-            out = []
-            for path, content in zip(b["path"], b["content"]):
-                _, rows = read_first_sheet(bytes(content))
-                out.append((path, sheet_header(rows)))
-            yield pd.DataFrame(out, columns=["path", "header"])
-
-    found = (files.mapInPandas(headers, "path string, header array<string>")
-             .groupBy("header").agg(F.min("path").alias("path")).orderBy("path").collect())
-    return list(dict.fromkeys(h for row in found for h in row["header"]))
-
-
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """All workbooks of a folder, first sheet each, first row as header, as text columns.
 
     Columns are the union of the headers (see ``sheet_header``); a file
-    lacking a column gives nulls there. ``source_file`` names each row's file and ``source_row``
-    its sheet row.
+    lacking a column gives nulls there. ``source_file`` names each row's file
+    and ``source_row`` its sheet row. The files are parsed once, into the
+    shared folder. Raises ValueError for a file that is no workbook.
     """
-    names = workbook_headers(spark, folder)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-
-    def rows(batches):
-        for b in batches:
-            out = []
-            for path, content in zip(b["path"], b["content"]):
-                _, sheet = read_first_sheet(bytes(content))
-                if not sheet:
-                    continue
-                header = sheet_header(sheet)
-                for r, values in enumerate(sheet[1:], start=2):
-                    rec = {n: None for n in names}
-                    for h, v in zip(header, values):
-                        rec[h] = None if v is None else str(v)
-                    rec["source_file"], rec["source_row"] = path, r
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=names + ["source_file", "source_row"])
-
-    schema = ", ".join([f"`{n}` string" for n in names] + ["source_file string", "source_row int"])
-    return files.mapInPandas(rows, schema)
+    records = written(workbook_records(spark, folder), "sheets")
+    broken = records.where("row = 0").first()
+    if broken:
+        raise ValueError(f"{broken.file}: not a readable workbook")
+    headers = records.where("row = 1").select("file", F.col("fields").alias("names"))
+    layouts = headers.groupBy("names").agg(F.min("file").alias("file")).orderBy("file").collect()
+    names = dict.fromkeys(name for layout in layouts for name in layout.names)
+    cells = [F.get("fields", (F.array_position("names", n) - 1).cast("int")).alias(n) for n in names]
+    return records.where("row > 1").join(headers, "file").select(
+        *cells, F.col("file").alias("source_file"), F.col("row").alias("source_row"))
 
 
 def export_rows(df: DataFrame, selection: Selection | dict | None = None) -> DataFrame:

@@ -2,10 +2,9 @@
 
 import statistics
 
-import pandas as pd
 
 from agrilens.plans.folders import profile_folder
-from agrilens.sources.workbooks import workbook_bytes
+from agrilens.sources.xlsx import write_workbook
 
 FILES = {
     "plots.csv": 'id,crop,note,unused\n1,teff,"two\nlines",\n2,teff,NA\n\n3, teff,x,null\n',
@@ -19,7 +18,7 @@ def test_every_file_gives_its_columns_or_its_error(spark, scratch):
         with open(f"{scratch}/{name}", "w") as f:
             f.write(text)
     with open(f"{scratch}/sheet.xlsx", "wb") as f:
-        f.write(workbook_bytes(pd.DataFrame({"kind": ["a", "b", "a"], "n": [1, None, 3]})))
+        write_workbook(f, "visits", ["kind", "n"], [12, 12], [("a", 1), ("b", None), ("a", 3)])
     found = profile_folder(spark, scratch)
     rows = {tuple(r) for r in found.columns.collect()}
     assert rows == {
