@@ -2,7 +2,6 @@
 
 import statistics
 
-
 from agrilens.plans.folders import profile_folder
 from agrilens.sources.xlsx import write_workbook
 
