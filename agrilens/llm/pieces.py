@@ -5,11 +5,18 @@ reports, at every position, each piece that ends there (the automaton's
 output links), and each of them may improve the best score of a
 segmentation up to that position. Characters outside the vocabulary are
 spelled with byte pieces, so that decoding gives back every text exactly.
+
+A byte-pair vocabulary scores its pieces by the order in which they were
+merged, and such ranks can't be added up. The Viterbi pass reads them as
+frequencies that fall with the rank, so a piece gains ``-log(100 + rank)``.
+Its ids then differ from those of the merge order for some words, while texts
+take no more pieces.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections.abc import Iterator
 
@@ -40,6 +47,9 @@ class Pieces(dict):
         self.automaton = ahocorasick.Automaton()
         self.byte_ids = [0] * 256
         self.spelled: list[bytes] = []
+        scores = [model.get_score(i) for i in range(model.get_piece_size())]
+        if all(s <= 0 and s == int(s) for s in scores):  # merge ranks
+            scores = [-math.log(100 - s) for s in scores]
         lowest, crossing = 0.0, False
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -50,8 +60,8 @@ class Pieces(dict):
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.spelled[i] = b""
             else:
-                self.automaton.add_word(piece, (i, len(piece), model.get_score(i)))
-                lowest = min(lowest, model.get_score(i))
+                self.automaton.add_word(piece, (i, len(piece), scores[i]))
+                lowest = min(lowest, scores[i])
                 crossing |= SPACE in piece.lstrip(SPACE) or "\n" in piece
         self.automaton.make_automaton()
         self.unknown = lowest - 10

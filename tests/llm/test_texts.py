@@ -115,11 +115,27 @@ def test_pieces_decode_to_the_text(documents):
 def test_best_pieces_have_the_highest_score():
     vocabulary = pieces.pieces(tokenizer_file(pieces.MODEL_FILE))
     scores = {p: v[2] for p, v in vocabulary.automaton.items()}
-    for word in ("▁the", "▁there", "▁nation", "xyzzy"):
+    rng = random.Random(4)
+    parts = ["th", "er", "ion", "▁", "na", "q", "é", "zz", "1", "ing", "the", "s"]
+    made = ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(300)]
+    for word in ["▁the", "▁there", "▁nation", "xyzzy", *made]:
         best = [0.0]
         for end in range(1, len(word) + 1):
             best.append(max(best[s] + scores.get(word[s:end], -1e9) for s in range(end)))
-        assert sum(scores[vocabulary.spelled[i].decode().replace(" ", "▁")] for i in vocabulary.best(word)) == best[-1]
+        total = 0.0
+        for i in vocabulary.best(word):
+            total += scores[vocabulary.spelled[i].decode().replace(" ", "▁")]
+        assert total == best[-1], word
+
+
+def test_texts_take_no_more_pieces_than_by_merging(spark, sf001):
+    import sentencepiece
+
+    path = tokenizer_file(pieces.MODEL_FILE)
+    texts = read_table(spark, sf001, "documents").select("doc_id", "text").where("text is not null")
+    merged = sentencepiece.SentencePieceProcessor(model_file=path)
+    expected = sum(len(merged.encode(r.text)) for r in texts.toLocalIterator())
+    assert pieces.encode_pieces(texts, path).agg({"n_ids": "sum"}).first()[0] <= expected
 
 
 def test_ranking_learns_from_preferences(spark):
