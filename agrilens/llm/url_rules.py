@@ -5,15 +5,20 @@ growth finds the combinations of URL tokens that go with a block, and the
 combinations with enough support, confidence and lift judge the pages that
 no explicit rule fits. A token that is on blocked and allowed pages alike
 has no lift, however common it is. Each combination is found through its
-rarest token.
+rarest part.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrilens.llm.common import checkpointed
+from agrilens.operators.messages import join_small
+
 BLOCKED = "=block"
 
 
@@ -45,37 +50,66 @@ def url_tokens() -> Column:
     return F.array_distinct(F.filter(tokens, lambda x: ~x.rlike(":$")))
 
 
+def token_groups(labelled: DataFrame) -> DataFrame:
+    """Every token's number of pages (``n``) and blocked pages (``blocked``), and its ``pages`` as a fingerprint.
+
+    Tokens with equal counts and fingerprints (two sums of 64-bit hashes) are on the same pages.
+    """
+    hashes = [F.sum(F.xxhash64("url", F.lit(seed)).cast("decimal(20)")) for seed in (1, 2)]
+    return labelled.select("url", "verdict", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked"), F.struct(*hashes).alias("pages"))
+
+
 def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
-    """Token combinations (``tokens``) that go with a block.
+    """Token combinations that go with a block, as ``rule``: an array of groups of tokens.
 
-    ``labelled`` has ``tokens`` and ``verdict``. A combination must be on a
-    share ``support`` of the pages, be blocked with ``confidence``, and be
-    blocked more often than pages are on the whole (a lift above 1); one
+    ``labelled`` has ``url``, ``tokens`` and ``verdict``. A combination must
+    be on a share ``support`` of the pages, be blocked with ``confidence``, and
+    be blocked more often than pages are on the whole (a lift above 1); one
     that contains another such combination is dropped.
+
+    The number of combinations doubles with every token that pages share, so
+    FP-growth gets no token that can't matter: one that is a rule by itself is
+    in no other rule, a rare one is in none, and tokens that are always on the
+    same pages are one group, of which a page needs any.
     """
-    items = F.when(F.col("verdict") == "block", F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens"))
+    groups = checkpointed(token_groups(labelled))
+    total, blocked = labelled.agg(F.count("*"), F.count_if(F.col("verdict") == "block")).first()
+    frequent = groups.where(F.col("blocked") >= math.ceil(support * total))
+    alone = (F.col("blocked") / F.col("n") >= confidence) & (F.col("blocked") * total > F.col("n") * blocked)
+    single = frequent.where(alone).select(F.array(F.array("token")).alias("rule"))
+    merged = checkpointed(frequent.where(~alone).groupBy("n", "blocked", "pages").agg(
+        F.array_sort(F.collect_list("token")).alias("members")).select(F.col("members")[0].alias("token"), "members"))
+
+    left = [r.token for r in merged.collect()]  # at most a page's mean number of tokens / support
+    items = F.filter("tokens", lambda t: t.isin(left))
+    items = F.when(F.col("verdict") == "block", F.array_append(items, F.lit(BLOCKED))).otherwise(items)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
     blocking = model.associationRules.where((F.col("consequent")[0] == BLOCKED) & (F.col("lift") > 1))
-    rules = blocking.select(F.array_sort("antecedent").alias("tokens"))
-    shorter = rules.select(F.col("tokens").alias("part"))
+    found = checkpointed(blocking.select(F.array_sort("antecedent").alias("tokens")))
+    shorter = found.select(F.col("tokens").alias("part"), F.col("tokens")[0].alias("token"))
     inside = (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
-    return rules.join(shorter, inside, "left_anti")
+    longer = found.select("tokens", F.explode("tokens").alias("token")).join(shorter, "token").where(inside)
+    smallest = found.join(longer.select("tokens").distinct(), "tokens", "left_anti")
+    joint = smallest.select("tokens", F.explode("tokens").alias("token")).join(merged, "token")
+    return single.unionByName(joint.groupBy("tokens").agg(F.collect_list("members").alias("rule")).select("rule"))
 
 
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``url`` values whose ``tokens`` contain all tokens of a rule.
+    """The distinct ``url`` values whose ``tokens`` hold one of every group of a rule.
 
-    The rules are few, as each needs its share of pages, and are broadcast: a
-    token of most URLs then fills no single task.
+    Each rule is found through its rarest group. Up to 100,000 entries of
+    this index are broadcast, so that a token of most URLs fills no single task.
     """
     words = urls.select("url", "tokens", F.explode("tokens").alias("token"))
     counts = words.groupBy("token").count()
-    rarest = Window.partitionBy("rule").orderBy("count", "token")
-    index = (rules.select(F.col("tokens").alias("rule"), F.explode("tokens").alias("token"))
-             .join(counts, "token").withColumn("place", F.row_number().over(rarest)).where("place = 1")
-             .select("token", "rule"))
-    met = words.join(F.broadcast(index), "token")
-    return met.where(F.size(F.array_except("rule", "tokens")) == 0).select("url").distinct()
+    groups = rules.select("rule", F.explode("rule").alias("members"))
+    sizes = (groups.withColumn("token", F.explode("members")).join(counts, "token", "left")
+             .groupBy("rule", "members").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count")))
+    rarest = sizes.groupBy("rule").agg(F.min_by("members", F.struct("count", "members")).alias("members"))
+    index = rarest.select("rule", F.explode("members").alias("token"))
+    met = join_small(words, index, "token", "inner")
+    return met.where(F.forall("rule", lambda members: F.arrays_overlap(members, "tokens"))).select("url").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002, confidence: float = 0.9) -> DataFrame:

@@ -1,5 +1,9 @@
 """Vector and URL operators against plain versions on small made-up rows."""
 
+import itertools
+import random
+import time
+
 import numpy as np
 import pytest
 
@@ -82,3 +86,43 @@ def test_common_tokens_are_mined_by_their_lift(spark):
     pages = spark.createDataFrame(list(enumerate(urls + other)), "page_id long, url string")
     rows = url_rules.judge_urls(pages, {"com/": "allow", "net/en/": "block"}).where("rule is null").collect()
     assert {r.host: r.verdict for r in rows} == {"new.example.net": "block", "new.example.org": "allow"}
+
+
+def test_mined_rules_equal_all_combinations(spark):
+    """Against every combination of tokens, on made-up pages; ``p`` and ``q`` are always together."""
+    rng = random.Random(8)
+    urls = []
+    for i in range(600):
+        names = [n for n in "abcde" if rng.random() < 0.4]
+        bad = {"a", "b"} <= set(names) or "e" in names and rng.random() < 0.95
+        names += ["p", "q"] if "c" in names and not bad or "ad" in "".join(names) else []
+        top = rng.choice(["org", "net"]) if i % 3 == 0 else "bad" if bad else "com"
+        urls.append(f"http://x.{top}/{i}?" + "&".join(f"{n}=1" for n in names))
+    urls += ["http://x.org/?q=1&d=1&a=1", "http://x.org/?p=1&a=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, {"com/": "allow", "bad/": "block"}, 0.02, 0.9).collect()}
+
+    tokens = [{f"host:{t}" for t in u[7:].split("/")[0].split(".")} | {f"query:{p[0]}" for p in u.split("?")[1].split("&") if p}
+              for u in urls]
+    decided = [(t, "host:bad" in t) for t in tokens if t & {"host:bad", "host:com"}]
+    share = sum(b for _, b in decided) / len(decided)
+    rules = []
+    for size in range(1, 9):
+        for rule in map(set, itertools.combinations(sorted(set().union(*tokens)), size)):
+            hits = [b for t, b in decided if rule <= t]
+            if sum(hits) >= 0.02 * len(decided) and sum(hits) / len(hits) >= max(0.9, share):
+                rules.append(rule)
+    for i, t in enumerate(tokens):
+        if not t & {"host:bad", "host:com"}:
+            assert got[i] == ("block" if any(r <= t for r in rules) else "allow"), urls[i]
+    assert set(got.values()) == {"allow", "block"}
+
+
+def test_many_shared_parameters_are_mined_at_once(spark):
+    shared = "&".join(f"p{i}=1" for i in range(40))
+    urls = [f"http://x.{top}/{i}?{shared}" for i in range(50) for top in ("com", "bad", "org")]
+    urls += [f"http://y.com/{i}" for i in range(50)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    start = time.time()
+    assert url_rules.judge_urls(pages, {"com/": "allow", "bad/": "block"}, confidence=0.5).where("verdict = 'block'").count() == 100
+    assert time.time() - start < 60
