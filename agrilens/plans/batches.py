@@ -113,6 +113,7 @@ def state_dashboards(df: DataFrame, k_districts: int = 10) -> DataFrame:
 # Requested reports ----------------------------------------------------------------
 
 REPORT_MEASURES = {"y": "yield_kg_per_ha", "r": "rainfall_mm", "p": "ph"}
+FINEST_FIRST = ("district", "state", "crop", "year")
 NO_SUCH_YEAR = 1 << 40  # stands for years too long for a number: a filter that nothing matches
 
 
@@ -149,9 +150,11 @@ def _mean(measure: str, digits: int) -> Column:
 def selected_cells(selections: DataFrame, df: DataFrame) -> DataFrame:
     """Sums per selection, crop and state.
 
-    Selections that filter the same dimensions are joined together, on the
-    listed values, with the records rolled up to those dimensions. There are
-    at most 16 such sets, and no selection is compared with every record.
+    Selections that filter the same dimensions are joined together with the
+    records rolled up to those dimensions. There are at most 16 such sets. The
+    join goes by the finest dimension's listed values and checks the other
+    lists on the way, so a selection takes as many rows as that one list has
+    items, and none is compared with every record.
     """
     records = df.groupBy(*DIMENSIONS.values()).agg(F.count(F.lit(1)).alias("n"), *[
         c for m, name in REPORT_MEASURES.items() for c in (F.sum(name).alias(f"s{m}"), F.count(name).alias(f"c{m}"))])
@@ -166,10 +169,10 @@ def selected_cells(selections: DataFrame, df: DataFrame) -> DataFrame:
             parts.append(cells.withColumn("selection", F.lit(example)))
             continue
         wanted = selections.where(F.col("filtered") == F.array(*map(F.lit, filters)))
-        for d in filters:
-            wanted = wanted.withColumn(f"want_{d}", F.explode(d))
-        wanted = wanted.select("selection", *[f"want_{d}" for d in filters])
-        match = reduce(Column.__and__, [F.col(f"want_{d}") == F.col(DIMENSIONS[d]) for d in filters])
+        finest = next(d for d in FINEST_FIRST if d in filters)
+        wanted = wanted.select("selection", F.explode(finest).alias("want"), *[F.col(d).alias(f"any_{d}") for d in filters])
+        match = reduce(Column.__and__, [F.array_contains(f"any_{d}", F.col(DIMENSIONS[d])) for d in filters if d != finest],
+                       F.col("want") == F.col(DIMENSIONS[finest]))
         parts.append(_add_up(cells.join(wanted, match), "selection", "crop", "state_name"))
     if not parts:
         return _add_up(records.withColumn("selection", F.lit("")).where("false"), "selection", "crop", "state_name")

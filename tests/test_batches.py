@@ -38,6 +38,14 @@ def test_reports_equal_the_single_report(spark, records):
     assert rows_of(got.where("report_id = 6")) == [(6, "error", 1, "year", None)]
 
 
+def test_long_lists_are_not_multiplied(spark, records):
+    """A request that lists 100 items of every kind is one of 10^8 combinations."""
+    lists = [",".join(map(str, range(1950, 2050))), *[",".join([first, *(f"{first}{i}" for i in range(99))]) for first in ("rice", "Varna", "d1")]]
+    requests = spark.createDataFrame([(1, *lists)], "report_id long, year string, crop string, state string, district string")
+    got = rows_of(batches.report_batch(requests, records).drop("report_id"))
+    assert got == rows_of(reports.summary_report(records, Selection.of(*lists)))
+
+
 def test_no_requests_give_no_reports(spark, records):
     none = spark.createDataFrame([], "report_id long, year string, crop string, state string, district string")
     assert batches.report_batch(none, records).count() == 0
