@@ -18,37 +18,36 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrilens.llm.common import key_runs, stored
+from agrilens.llm.common import checkpointed, key_runs, stored
 from agrilens.llm.vectors import matrix, usable
 
 COLUMNS = 16  # coordinates read at a time
 DOUBT = 2.5  # standard errors that an estimate may lie above the bound
-LIST_ROWS = 2048
-MOST_LISTS = 1024
 CHUNK_ROWS = 4096
 QUERY_ROWS = 50_000
+DISTANCES = 1 << 22  # held at a time
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Index:
     """Centroids, rotation and number of lists to probe, fitted on a sample."""
 
-    def __init__(self, sample: np.ndarray, longest: float, rows: int, k: int, recall: float, seed: int):
+    def __init__(self, sample: np.ndarray, longest: float, lists: int, k: int, recall: float, seed: int):
         rng = np.random.default_rng(seed)
         self.longest = longest
         size = sample.shape[1] + 1
         self.rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
         self.sample, self.k = sample.astype(np.float32), k
         points = self.lift(sample)
-        lists = min(MOST_LISTS, len(points), max(1, rows // LIST_ROWS))
-        self.centroids = points[rng.choice(len(points), lists, replace=False)]
+        self.centroids = points[rng.choice(len(points), min(lists, len(points)), replace=False)]
         for _ in range(10):
             nearest = self.order(points, 1)[:, 0]
-            for i in np.unique(nearest):
-                self.centroids[i] = points[nearest == i].mean(axis=0)
+            full, starts, sizes = np.unique(np.sort(nearest), return_index=True, return_counts=True)
+            sums = np.add.reduceat(points[np.argsort(nearest, kind="stable")], starts)
+            self.centroids[full] = sums / sizes[:, None]
         self.probes = self.calibrated(sample, points, k, recall, rng)
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
@@ -70,8 +69,12 @@ class Index:
 
     def order(self, points: np.ndarray, n: int) -> np.ndarray:
         """The n lists nearest to each point."""
-        distance = (self.centroids ** 2).sum(axis=1) - 2 * points @ self.centroids.T
-        return np.argsort(distance, axis=1, kind="stable")[:, :n]
+        norms, step = (self.centroids ** 2).sum(axis=1), max(1, DISTANCES // len(self.centroids))
+        found = [np.empty((0, min(n, len(norms))), np.int64)]
+        for at in range(0, len(points), step):
+            distance = norms - 2 * points[at:at + step] @ self.centroids.T
+            found.append(distance.argmin(axis=1)[:, None] if n == 1 else np.argsort(distance, axis=1, kind="stable")[:, :n])
+        return np.concatenate(found)
 
     def calibrated(self, sample: np.ndarray, points: np.ndarray, k: int, recall: float, rng) -> int:
         """The fewest lists that hold ``recall`` of the true neighbours of sampled queries."""
@@ -101,7 +104,7 @@ def scan(blocks: list[np.ndarray], query: np.ndarray, bound: float, doubt: float
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, sample_rows: int = 20_000,
-            seed: int = 5) -> DataFrame:
+            list_rows: int = 2048, seed: int = 5) -> DataFrame:
     """The k vectors with the largest inner product with each query.
 
     Both tables have ``vec_id`` and ``embedding``; a query's own id is not
@@ -110,7 +113,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     there are fewer than k rows only where there are fewer candidates.
 
     The index is fitted on at most ``sample_rows`` vectors and holds all of
-    them; it probes as many lists as held ``recall`` of the true neighbours
+    them, in a list for every ``list_rows`` vectors (``sample_rows`` lists at most); it probes as many lists as held ``recall`` of the true neighbours
     in the sample. A query that finds fewer than k looks into every list again,
     without abandoning by estimate. Vectors that are null, zero or hold null or non-finite
     components take no part, nor do those of another length than most. Of
@@ -129,7 +132,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     valid = valid.where(F.size("embedding") == shapes["size"])
     asked = queries.where(usable("embedding") & (F.size("embedding") == shapes["size"])).select("vec_id", "embedding")
     sample = valid.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toArrow()
-    index = Index(matrix(sample["embedding"]), shapes["longest"], shapes["n"], k, recall, seed)
+    index = Index(matrix(sample["embedding"]), shapes["longest"], max(1, shapes["n"] // list_rows), k, recall, seed)
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
@@ -143,27 +146,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     kind = valid.schema["embedding"].dataType.simpleString()
     listed = stored(distinct.mapInArrow(assign, f"vec_id bigint, embedding {kind}, list bigint"), "vector-lists")
-    sizes = {r["list"]: r["count"] for r in listed.groupBy("list").count().collect()}
-    chunks = np.array([-(-sizes.get(i, 0) // CHUNK_ROWS) for i in range(len(index.centroids))])
-    chunk_count = F.element_at(F.array(*[F.lit(max(1, int(c))) for c in chunks]), (F.col("list") + 1).cast("int"))
-    held = listed.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunk_count))
-
-    def look(asked: DataFrame, probes: int, doubt: float) -> DataFrame:
-        return search_lists(index, held, asked, chunks, k, probes, doubt)
-
-    found = stored(look(asked, index.probes, DOUBT), "neighbours")
+    found = stored(search_lists(index, listed, asked, k, index.probes, DOUBT), "neighbours")
     full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
     short = stored(asked.join(full, "vec_id", "left_anti"), "short-queries")
-    again = look(short, len(index.centroids), math.inf)
+    again = search_lists(index, listed, short, k, len(index.centroids), math.inf)
     found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(again)
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_lists(index: Index, held: DataFrame, asked: DataFrame, chunks: np.ndarray, k: int, probes: int,
-                 doubt: float) -> DataFrame:
-    """Each query's best vectors (``query_id``, ``vec_id``, ``score``) from every chunk of its nearest lists."""
+def search_lists(index: Index, listed: DataFrame, asked: DataFrame, k: int, probes: int, doubt: float) -> DataFrame:
+    """Each query's best vectors (``query_id``, ``vec_id``, ``score``) from every chunk of its nearest lists.
+
+    A chunk holds about CHUNK_ROWS vectors. Only a list that more than
+    QUERY_ROWS queries look into is copied, once for each so many of them.
+    """
     kind = asked.schema["embedding"].dataType.simpleString()
-    parts = max(1, -(-asked.count() // QUERY_ROWS))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -171,20 +168,25 @@ def search_lists(index: Index, held: DataFrame, asked: DataFrame, chunks: np.nda
                 batch = whole.slice(at, 256)
                 values = matrix(batch.column("embedding"))
                 lists = index.order(index.queries(values), probes)
-                row = np.repeat(np.arange(batch.num_rows), lists.shape[1])
-                lists = lists.ravel()
-                times = chunks[lists]
-                chunk = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                out = batch.take(pa.array(np.repeat(row, times)))
+                offsets = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * lists.shape[1])
                 yield pa.RecordBatch.from_arrays(
-                    [*out.columns, pa.array(np.repeat(lists, times), pa.int64()), pa.array(chunk, pa.int64()),
-                     pa.array(index.floors(values)[np.repeat(row, times)])],
-                    ["vec_id", "embedding", "list", "chunk", "floor"])
-
-    probing = (asked.mapInArrow(probe, f"vec_id bigint, embedding {kind}, list bigint, chunk bigint, floor double")
-               .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).withColumn("asks", F.lit(1)))
-    held = (held.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-            .withColumn("floor", F.lit(None).cast("double")).withColumn("asks", F.lit(0)))
+                    [*batch.columns, pa.array(index.floors(values)), pa.ListArray.from_arrays(offsets, pa.array(lists.ravel()))],
+                    ["vec_id", "embedding", "floor", "lists"])
+
+    asked = stored(asked.mapInArrow(probe, f"vec_id bigint, embedding {kind}, floor double, lists array<bigint>"), "probes")
+    looks = asked.select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("parts"))
+    plan = listed.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks")).join(looks, "list")
+    plan = F.broadcast(checkpointed(plan))  # a row for each list
+
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    held = listed.join(plan, "list").select(
+        "vec_id", "embedding", "list", F.pmod(F.xxhash64("vec_id"), "chunks").alias("chunk"), numbers("parts").alias("part"),
+        F.lit(None).cast("double").alias("floor"), F.lit(0).alias("asks"))
+    probing = asked.withColumn("list", F.explode("lists")).join(plan, "list").select(
+        "vec_id", "embedding", "list", numbers("chunks").alias("chunk"), F.pmod(F.xxhash64("vec_id"), "parts").alias("part"),
+        "floor", F.lit(1).alias("asks"))
     keys = ["list", "chunk", "part"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -126,3 +126,17 @@ def test_many_shared_parameters_are_mined_at_once(spark):
     start = time.time()
     assert url_rules.judge_urls(pages, {"com/": "allow", "bad/": "block"}, confidence=0.5).where("verdict = 'block'").count() == 100
     assert time.time() - start < 60
+
+
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    """About 190 lists, some of them copied because many queries look into them."""
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 100)
+    rng = np.random.default_rng(3)
+    data = (rng.normal(size=(40, 24))[rng.integers(0, 40, 6000)] + rng.normal(size=(6000, 24)) * 0.5).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    rows = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20, list_rows=32).collect()
+    score = data[::20].astype(float) @ data.T.astype(float)
+    score[np.arange(300), np.arange(300) * 20] = -np.inf
+    best = {(q * 20, int(i)) for q, ids in enumerate(np.argsort(-score, axis=1)[:, :20]) for i in ids}
+    assert len(rows) == len(best)
+    assert len(best & {(r.query_id, r.vec_id) for r in rows}) >= 0.9 * len(best)
