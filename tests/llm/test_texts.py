@@ -303,3 +303,9 @@ def test_spans_equal_the_plain_patterns():
         personal.plain_spans(text)
         personal.places(text)
     assert time.monotonic() - started < 10
+
+
+def test_numbers_beside_long_digit_runs_are_read():
+    """A phone number made up for the test, in one run with 70 digits."""
+    text = "7" * 70 + " +49 30 5550 1234"
+    assert personal.places(text) == [(0, len(text))]
