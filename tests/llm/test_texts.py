@@ -150,6 +150,23 @@ def test_ranking_learns_from_preferences(spark):
     assert len({r.score for r in quality.score_quality(odd, ranker).collect()}) == 1
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    """More documents of one label than of the other, and pairs that cover both."""
+    rng = random.Random(2)
+    texts = [words(rng, rng.randint(1, 6)) + "!" * (i % 7) for i in range(12_000)]
+    frame = spark.createDataFrame([(i, t, int(i % 12 > 0)) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    ranker = quality.fit_ranker(frame, frame)
+    assert ranker.mean == pytest.approx(quality.features(texts).mean(axis=0))
+    assert sum(r.score < 0.5 for r in quality.score_quality(frame, ranker).collect()) == pytest.approx(1000, abs=20)
+    rows = spark.createDataFrame([(i < 3, [float(i)]) for i in range(10)], "good boolean, x array<double>")
+    for least, each in ((1, 1), (10**6, 3)):
+        pairs = {(r.ahead[0], r.behind[0]) for r in quality.preferences(rows, 3, 7, least).collect()}
+        assert len(pairs) == 7 * each and {a for a, _ in pairs} == {0, 1, 2} and {b for _, b in pairs} == {*range(3, 10)}
+    for label, score in ((1, 0.73), (0, 0.5)):
+        one = quality.fit_ranker(frame, frame.where(f"quality = {label}").limit(5))
+        assert one.score(["a b", ""]) == pytest.approx([score] * 2, abs=0.01)
+
+
 def test_personal_data(spark):
     # Made-up contact data; the card numbers are test numbers that pass the check digit.
     card = "4111111111111111"
