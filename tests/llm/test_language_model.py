@@ -70,3 +70,19 @@ def test_nothing_learned_or_no_documents(spark):
     some = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     assert [(r.n_known, r.base_score, r.score) for r in lm.score_texts(some, F.lit(False)).collect()] == [(0, 0, 0)] * 3
     assert lm.score_texts(some.limit(0), F.lit(True)).count() == 0
+
+
+def test_small_pieces_store_no_text_again(spark, texts, monkeypatch):
+    """However many pieces ask the filter, the texts are written once, and the scores are the same."""
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    with_text, store = [], lm.stored
+
+    def noted(df, name):
+        with_text.extend([name] if "text" in df.columns else [])
+        return store(df, name)
+
+    monkeypatch.setattr(lm, "stored", noted)
+    monkeypatch.setattr(lm, "SEGMENT", 1 << 13)
+    whole, cut = ({r.doc_id: r.score for r in lm.score_texts(frame, F.col("doc_id") % 5 != 1, size).collect()} for size in (1 << 27, 1000))
+    assert with_text == ["texts", "texts"]
+    assert cut == pytest.approx(whole, rel=1e-12)
