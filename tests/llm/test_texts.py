@@ -326,3 +326,12 @@ def test_numbers_beside_long_digit_runs_are_read():
     """A phone number made up for the test, in one run with 70 digits."""
     text = "7" * 70 + " +49 30 5550 1234"
     assert personal.places(text) == [(0, len(text))]
+
+
+def test_labels_are_joined_to_features_not_to_texts(spark):
+    docs = spark.createDataFrame([(1, "One text."), (2, "Another one."), (None, "No id.")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, None)], "doc_id long, quality int")
+    rows = quality.measured(docs, labels)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")
+    assert sorted(r.good for r in rows.collect()) == [False, True]
