@@ -7,6 +7,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +40,19 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, t, 7, None, "x") for i, t in enumerate(texts)], SCHEMA)
 
 
+def test_a_finished_task_returns_the_memory_of_its_batches():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * 4096
+
+    with packing.words_in_use(tokenizer_file(packing.TOKENIZER_FILE)):
+        before = resident()
+        batches = [pa.array(range(20_000)) for _ in range(1500)]  # 240 MB
+        assert resident() - before > 200e6
+        del batches
+    assert resident() - before < 100e6
+
+
 def test_packing_places_every_token_once(documents, texts):
     path = tokenizer_file(packing.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
