Nearest vectors (op5_nearest_vectors): scan a chunk for many queries at once

Symptom: The search spent most of its CPU time in Python, one query and one chunk of vectors at a time.
Evidence: 1475 of 1989 CPU seconds per input GB were Python's; a profile showed 96 % of the search in the column scan, which kept pairs whose distance was already above the bound.
Fix: A matrix product reads a block of columns for many queries together, and a pair is dropped as soon as what was read exceeds the bound; the estimates and the exact scores are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 273 -> 226 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5404 -> 980 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 276 -> 33 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 251 -> 204 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -26,7 +26,9 @@ from agrilens.llm.vectors import matrix, usable
 
 COLUMNS = 16  # coordinates read at a time
 DOUBT = 2.5  # standard errors that an estimate may lie above the bound
+FEW = 1 / 32  # share of pairs below which they are read one by one
 CHUNK_ROWS = 4096
+PAIRS = 1 << 18  # of queries and vectors, compared at a time
 QUERY_ROWS = 50_000
 DISTANCES = 1 << 22  # held at a time
 FOUND = "query_id bigint, vec_id bigint, score double"
@@ -88,19 +90,33 @@ class Index:
         return int(np.quantile(needed, recall, method="higher")) + 1
 
 
-def scan(blocks: list[np.ndarray], query: np.ndarray, bound: float, doubt: float) -> np.ndarray:
-    """The rows of a chunk, stored as blocks of columns, whose squared distance to ``query`` may be below ``bound``."""
-    size = len(query)
-    rows = np.arange(len(blocks[0]))
-    partial = np.zeros(len(rows))
+def scan(blocks: list[np.ndarray], queries: np.ndarray, bounds: np.ndarray, doubt: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's rows of a chunk, stored as blocks of columns, whose squared distance may be below the query's bound.
+
+    Returns pairs of a query's and a row's number, sorted by query. A block is
+    read for all pairs by one matrix product until few are left, then only
+    for those. A pair is also abandoned, without any doubt, once what has
+    been read of its distance is above the bound.
+    """
+    size = queries.shape[1]
+    partial = np.zeros((len(queries), len(blocks[0])))
+    stay = np.ones(partial.shape, bool)
+    asks = rows = None
     for i, block in enumerate(blocks):
         seen = min(size, (i + 1) * COLUMNS)
-        near = block if len(rows) == len(block) else block[rows]
-        partial = partial + ((near - query[i * COLUMNS:seen]) ** 2).sum(axis=1)
-        slack = (1 + doubt / math.sqrt(seen)) ** 2 * seen / size if seen < size else 1.0
-        stay = partial <= bound * slack
-        rows, partial = rows[stay], partial[stay]
-    return rows
+        turned = queries[:, i * COLUMNS:seen]
+        limits = bounds * min(1.0, (1 + doubt / math.sqrt(seen)) ** 2 * seen / size)
+        if asks is None:
+            partial += (turned ** 2).sum(axis=1)[:, None] + (block ** 2).sum(axis=1) - 2 * turned @ block.T
+            stay &= partial <= limits[:, None]
+            if seen == size or np.count_nonzero(stay) < FEW * stay.size:
+                asks, rows = np.nonzero(stay)
+                partial = partial[asks, rows]
+        else:
+            partial += ((block[rows] - turned[asks]) ** 2).sum(axis=1)
+            near = partial <= limits[asks]
+            asks, rows, partial = asks[near], rows[near], partial[near]
+    return asks, rows
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, sample_rows: int = 20_000,
@@ -198,19 +214,21 @@ def search_lists(index: Index, listed: DataFrame, asked: DataFrame, k: int, prob
             mine, plain = ids[~asks], values[~asks]
             lifted = index.lift(plain)
             columns = [np.ascontiguousarray(lifted[:, i:i + COLUMNS]) for i in range(0, lifted.shape[1], COLUMNS)]
-            floors = np.asarray(table["floor"])[asks]
-            norms = np.linalg.norm(values[asks], axis=1)
-            bounds = 2 * index.longest * (index.longest - floors / norms) + 1e-9 * index.longest ** 2
-            out = []
-            for query, vector, turned, floor, bound in zip(
-                    ids[asks], values[asks], index.queries(values[asks]), floors, bounds):
-                rows = scan(columns, turned, bound, doubt)
-                rows = rows[mine[rows] != query]
-                score = plain[rows] @ vector
-                rows, score = rows[score >= floor], score[score >= floor]
-                best = np.lexsort((mine[rows], -score))[:k]
-                out.append((np.full(len(best), query), mine[rows][best], score[best]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                             ["query_id", "vec_id", "score"])
+            names, vectors, floors = ids[asks], values[asks], np.asarray(table["floor"])[asks]
+            bounds = 2 * index.longest * (index.longest - floors / np.linalg.norm(vectors, axis=1)) + 1e-9 * index.longest ** 2
+            turned, step = index.queries(vectors), max(1, PAIRS // len(mine))
+            for at in range(0, len(vectors), step):
+                query, row = scan(columns, turned[at:at + step], bounds[at:at + step], doubt)
+                query += at
+                score = np.zeros(len(row))
+                for i in range(0, len(row), CHUNK_ROWS):
+                    some = slice(i, i + CHUNK_ROWS)
+                    score[some] = np.einsum("ij,ij->i", plain[row[some]], vectors[query[some]])
+                near = (score >= floors[query]) & (mine[row] != names[query])
+                query, row, score = query[near], row[near], score[near]
+                order = np.lexsort((mine[row], -score, query))  # by query already, so each keeps its places
+                best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+                yield pa.RecordBatch.from_arrays([pa.array(names[query[best]]), pa.array(mine[row[best]]), pa.array(score[best])],
+                                                 ["query_id", "vec_id", "score"])
 
     return (held.unionByName(probing).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, FOUND))

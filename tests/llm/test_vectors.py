@@ -54,6 +54,25 @@ def test_neighbours_equal_those_of_a_full_search(vectors):
     assert nearest.nearest(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.1, 3.0])
+def test_scan_finds_all_pairs_within_the_bound(spread):
+    """With few pairs left after the first columns, and with many left until the last ones."""
+    rng = np.random.default_rng(4)
+    rows, queries = rng.normal(size=(500, 40)) * spread, rng.normal(size=(30, 40)) * spread
+    rows[:, :16] += np.arange(500)[:, None] % 50 / spread / 5
+    distances = ((queries[:, None] - rows) ** 2).sum(axis=2)
+    bounds = np.quantile(distances, 0.02, axis=1)
+    found = nearest.scan([rows[:, i:i + 16] for i in (0, 16, 32)], queries, bounds, np.inf)
+    assert np.array_equal(found, np.nonzero(distances <= bounds[:, None]))
+
+
+def test_a_query_listed_twice_keeps_its_k_places(vectors):
+    twice = vectors.where("vec_id in (0, 1000, 1001)")
+    once = nearest.nearest(vectors, twice, k=6).orderBy("rank").collect()
+    rows = nearest.nearest(vectors, twice.union(twice), k=6).orderBy("rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id) for r in rows] == [(0, i + 1, once[i // 2].vec_id) for i in range(6)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).selectExpr("id as row", "id - 1 as root").union(spark.sql("select 500L, 500L"))
     assert {(r.row, r.component) for r in components(edges).collect()} == {(i, 0) for i in range(1, 200)}
