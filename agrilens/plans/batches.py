@@ -151,7 +151,8 @@ def selected_cells(selections: DataFrame, df: DataFrame) -> DataFrame:
     """Sums per selection, crop and state.
 
     Selections that filter the same dimensions are joined together with the
-    records rolled up to those dimensions. There are at most 16 such sets. The
+    records rolled up to those dimensions. There are at most 16 such sets, but
+    every rollup keeps crop and state, so they share four rollups. The
     join goes by the finest dimension's listed values and checks the other
     lists on the way, so a selection takes as many rows as that one list has
     items, and none is compared with every record.
@@ -161,10 +162,12 @@ def selected_cells(selections: DataFrame, df: DataFrame) -> DataFrame:
     records = records.checkpoint()
     filtered = F.array_compact(F.array(*[F.when(F.size(d) > 0, F.lit(d)) for d in DIMENSIONS]))
     selections = selections.withColumn("filtered", filtered)
-    parts = []
+    parts, rollups = [], {tuple(DIMENSIONS.values()): records}
     for filters, example in selections.groupBy("filtered").agg(F.min("selection")).collect():
-        keys = [DIMENSIONS[d] for d in filters]
-        cells = _add_up(records, *dict.fromkeys([*keys, "crop", "state_name"]))
+        keys = tuple(c for d, c in DIMENSIONS.items() if d in (*filters, "crop", "state"))
+        if keys not in rollups:
+            rollups[keys] = _add_up(records, *keys).checkpoint()
+        cells = rollups[keys]
         if not filters:  # one selection: everything
             parts.append(cells.withColumn("selection", F.lit(example)))
             continue

@@ -7,6 +7,7 @@ from agrilens.operators import aggregates as agg
 from agrilens.operators import lookups, rankings
 from agrilens.operators.selection import Selection
 from agrilens.plans import batches, reports
+from agrilens.schema import DIMENSIONS
 
 COLUMNS = ("year int, state_name string, dist_name string, crop string, area_ha double, yield_kg_per_ha double, "
            "rainfall_mm double, temperature_c double, humidity_pct double, ph double, n_req_kg_per_ha double, "
@@ -46,6 +47,22 @@ def test_long_lists_are_not_multiplied(spark, records):
     assert got == rows_of(reports.summary_report(records, Selection.of(*lists)))
 
 
+def test_selections_of_all_dimensions_share_their_rollups(spark, records):
+    """Every mix of filters counts the right records; what is left to do for each is to join a rollup and add up."""
+    lists = {"year": "2019,2020", "crop": "rice,maize", "state": "Varna", "district": "d1,d2,d3,d4,d5"}
+    mixes = [[d for i, d in enumerate(lists) if mix >> i & 1] for mix in range(16)]
+    requests = spark.createDataFrame([(k, *[v if d in mix else None for d, v in lists.items()]) for k, mix in enumerate(mixes)],
+                                     "report_id long, year string, crop string, state string, district string")
+    asked = batches.read_requests(requests).checkpoint()
+    cells = batches.selected_cells(asked.select("selection", *DIMENSIONS), records)
+    assert cells._jdf.queryExecution().executedPlan().toString().count("functions=[partial_sum") == len(mixes) - 1
+    found = {r.selection: r["sum(n)"] for r in cells.groupBy("selection").agg(F.sum("n")).collect()}
+    rows = records.collect()
+    for r in asked.collect():
+        held = [all(str(row[DIMENSIONS[d]]) in lists[d].split(",") for d in mixes[r.report_id]) for row in rows]
+        assert found.get(r.selection, 0) == sum(held), mixes[r.report_id]
+
+
 def test_no_requests_give_no_reports(spark, records):
     none = spark.createDataFrame([], "report_id long, year string, crop string, state string, district string")
     assert batches.report_batch(none, records).count() == 0
