Yield gaps (yield_gap): count yields one by one only near the good yield

Symptom: Finding lost harvest shuffled more than twice the size of the crop records.
Evidence: Of 196 MB written, 73 were the records themselves, sent to a join with 448 good yields, and most of the rest nearly every single yield, counted and sorted to find the nine-tenths point.
Fix: Counts of wide bins show where each crop and year reaches nine tenths, so only that bin's yields are counted apart; the good yields, one for each crop and year, are broadcast when their number is proven small.
Effect: at 1 GB of input CPU 416 -> 235 s, shuffle 1.64 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 210 -> 104 MB; at 6 GB of input CPU 1309 -> 447 s, shuffle 8.93 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 403 -> 110 MB; with hot keys, at 1 GB of input CPU 408 -> 237 s, shuffle 1.63 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 210 -> 104 MB.

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrilens.operators.messages import join_small
 from agrilens.operators.recommend import training_rows, validate_inputs
 from agrilens.schema import FEATURES
+from agrilens.session import ensure_checkpoint_dir
 
 
 def value_bin(value: Column) -> Column:
@@ -32,6 +34,25 @@ def running_totals(counts: DataFrame, keys: list[str], value: str = "value", n:
 
 # Yield gaps ---------------------------------------------------------------------
 
+def values_near_share(values: DataFrame, keys: list[str], tenths: int, width: int = 32) -> DataFrame:
+    """Each group's values as (keys, value, n), one by one only where ``tenths`` tenths of them are reached.
+
+    Elsewhere the values of ``width`` neighbouring bins stand together, under
+    the smallest. Running totals reach the share at the same value as with
+    all values apart, from far fewer rows. Keys must not be null.
+    """
+    binned = values.withColumn("wide", F.floor(value_bin(F.col("value")) / width))
+    bins = binned.groupBy(*keys, "wide").agg(F.min("value").alias("value"), F.count("*").alias("n"))
+    group = Window.partitionBy(*keys)
+    upto, needed = F.sum("n").over(group.orderBy("wide")) * 10, F.sum("n").over(group) * tenths
+    reached = F.col("wide").isNotNull() & (upto >= needed) & (upto - F.col("n") * 10 < needed)
+    ensure_checkpoint_dir(values.sparkSession)
+    bins = bins.withColumn("reached", reached).checkpoint()
+    exact = join_small(binned, bins.where("reached").select(*keys, "wide"), [*keys, "wide"], "left_semi")
+    exact = exact.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    return bins.where(~F.col("reached")).select(*keys, "value", "n").unionByName(exact).checkpoint()
+
+
 def yield_gap(df: DataFrame, good_tenths: int = 9) -> DataFrame:
     """What each district would gain, crop by crop, if its yields reached the good yield of that crop and year.
 
@@ -39,14 +60,14 @@ def yield_gap(df: DataFrame, good_tenths: int = 9) -> DataFrame:
     records of that year do not exceed.
     """
     rows = df.where(F.col("year").isNotNull() & F.col("crop").isNotNull())
-    counts = rows.groupBy("year", "crop", F.col("yield_kg_per_ha").alias("value")).agg(F.count("*").alias("n"))
+    counts = values_near_share(rows.select("year", "crop", F.col("yield_kg_per_ha").alias("value")), ["year", "crop"], good_tenths)
     totals = counts.groupBy("year", "crop").agg(F.sum("n").alias("total"))
     good = (running_totals(counts, ["year", "crop"]).join(totals, ["year", "crop"])
             .where(F.col("upto") * 10 >= F.col("total") * good_tenths)
             .groupBy("year", "crop").agg(F.min("value").alias("good")))
     harvest = F.sum(F.col("yield_kg_per_ha") * F.col("area_ha"))
     lost = F.sum(F.greatest(F.col("good") - F.col("yield_kg_per_ha"), F.lit(0.0)) * F.col("area_ha"))
-    sums = rows.join(good, ["year", "crop"]).groupBy("state_name", "dist_name", "crop").agg(
+    sums = join_small(rows, good, ["year", "crop"], "inner").groupBy("state_name", "dist_name", "crop").agg(
         harvest.alias("harvest_kg"), lost.alias("lost_kg"))
     return sums.withColumn("lost_share", F.try_divide(F.col("lost_kg"), F.col("harvest_kg") + F.col("lost_kg")))
 

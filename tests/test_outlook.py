@@ -25,6 +25,24 @@ def test_yield_gap_shares_do_not_depend_on_the_unit(spark, sf0001):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
+def test_good_yield_is_exact_and_moves_few_rows(spark):
+    """Null yields count as the lowest; a crop and year without any yield has no good one and is left out."""
+    yields = {(1, "rice"): [float(i * i % 997) for i in range(500)], (2, "rice"): [None] * 95 + [7.0, 3.0, 900.0, 5.0],
+              (1, "teff"): [-2.0, -1.0, 0.0, 0.0], (2, "teff"): [4.0] * 30, (1, "rye"): [None, None]}
+    rows = spark.createDataFrame([(y, c, "S", str(y), 1.0, v) for (y, c), values in yields.items() for v in values],
+                                 "year int, crop string, state_name string, dist_name string, area_ha double, yield_kg_per_ha double")
+    gaps = yield_gap(rows)
+    plan = gaps._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+    expected = {}
+    for (year, crop), values in yields.items():
+        ordered = sorted(values, key=lambda v: float("-inf") if v is None else v)
+        known = [v for v in ordered[-(-len(ordered) * 9 // 10) - 1:] if v is not None]
+        if known:
+            expected[str(year), crop] = sum(max(known[0] - v, 0) if v is not None else 0 for v in values)
+    assert {(r.dist_name, r.crop): r.lost_kg for r in gaps.collect()} == expected
+
+
 def test_alerts_for_crops_with_little_history(spark):
     columns = "year int, state_name string, dist_name string, crop string, rainfall_mm double, temperature_c double"
     history = spark.createDataFrame([(1, "S", "D", "teff", 5.0, 1.0), (1, "S", "D", "teff", 5.0, None), (1, "S", "D", None, 9.0, 9.0)], columns)
