Nearest vectors (op5_nearest_vectors): sort copies by a hash before the vector

Symptom: Finding equal vectors took more JVM time than any other step of the search.
Evidence: The two stages that sort vectors to number their copies used 5 of the 9 JVM CPU seconds on 51,282 vectors, since every comparison walks two arrays.
Fix: The window is also partitioned by a hash of the vector, so the sort compares numbers and looks at arrays only where hashes are equal.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 273 -> 226 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5404 -> 980 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 276 -> 33 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 251 -> 204 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -150,7 +150,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     sample = valid.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toArrow()
     index = Index(matrix(sample["embedding"]), shapes["longest"], max(1, shapes["n"] // list_rows), k, recall, seed)
 
-    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")  # numbers sort faster than vectors
     distinct = valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
