@@ -16,7 +16,7 @@ from agrilens.functions import capitalize_first, round_half_away
 from agrilens.operators.lookups import NUTRIENT_AXES
 from agrilens.operators.measures import avg_r, avg_yield, ranking_order, top_k_per_group, total_area
 from agrilens.schema import DIMENSIONS
-from agrilens.session import ensure_checkpoint_dir
+from agrilens.session import ensure_checkpoint_dir, written
 
 CELL_KEYS = ["year", "state_name", "dist_name", "crop"]
 CLIMATE = ["yield_kg_per_ha", "rainfall_mm", "temperature_c"]
@@ -191,7 +191,7 @@ def report_batch(requests: DataFrame, df: DataFrame, k_states: int = 5) -> DataF
     ensure_checkpoint_dir(df.sparkSession)
     asked = read_requests(requests).checkpoint()
     good = asked.where(~F.col("bad_year"))
-    selections = good.select("selection", *DIMENSIONS).distinct()
+    selections = written(good.select("selection", *DIMENSIONS).distinct(), "selections")  # joins are planned by their true size
     cells = selected_cells(selections, df).checkpoint()
 
     totals = _add_up(cells, "selection").join(

@@ -63,6 +63,18 @@ def test_selections_of_all_dimensions_share_their_rollups(spark, records):
         assert found.get(r.selection, 0) == sum(held), mixes[r.report_id]
 
 
+def test_repeated_selections_are_found_once(spark, records, monkeypatch):
+    """The joins of every mix of filters read stored selections, each of them one time."""
+    seen, join = [], batches.selected_cells
+    monkeypatch.setattr(batches, "selected_cells", lambda selections, df: seen.append(selections) or join(selections, df))
+    requests = spark.createDataFrame([(1, None, "rice", None, None), (2, None, "RICE, rice", "all", ""), (3, None, None, None, None)],
+                                     "report_id long, year string, crop string, state string, district string")
+    got = batches.report_batch(requests, records)
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().optimizedPlan().toString() and seen[0].count() == 2
+    one, two = (rows_of(got.where(f"report_id = {k}").drop("report_id")) for k in (1, 2))
+    assert one and one == two
+
+
 def test_no_requests_give_no_reports(spark, records):
     none = spark.createDataFrame([], "report_id long, year string, crop string, state string, district string")
     assert batches.report_batch(none, records).count() == 0
